@@ -17,6 +17,7 @@ may still split skewed partitions or switch to a broadcast at run time).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ from paddock.functions.columns import quoted
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_TAGS = itertools.count()
+
 _FIXED_WIDTH = {
     T.BooleanType: 1,
     T.ByteType: 1,
@@ -125,33 +128,33 @@ def enrich(
         raise ValueError("left_on and right_on must have the same length")
     layout = plan_names(left.columns, right.columns, left_on, right_on, suffixes)
 
-    key_alias = {c: f"__rk{i}" for i, c in enumerate(right_on)}
-    right_select = [quoted(c).alias(key_alias[c]) for c in dict.fromkeys(right_on)]
-    right_select += [quoted(c).alias(f"__rv{i}") for i, c in enumerate(layout.right_kept)]
+    # Only the right side is renamed (to names that cannot clash); left columns keep their
+    # names, so the plan carries no chain of aliases from one join to the next.
+    tag = f"__r{next(_TAGS)}"
+    key_alias = {c: f"{tag}_k{i}" for i, c in enumerate(dict.fromkeys(right_on))}
+    kept_alias = [f"{tag}_v{i}" for i in range(len(layout.right_kept))]
+    right_select = [quoted(c).alias(key_alias[c]) for c in key_alias]
+    right_select += [quoted(c).alias(a) for c, a in zip(layout.right_kept, kept_alias)]
     if match_flag:
-        right_select.append(F.lit(True).alias("__matched"))
+        right_select.append(F.lit(True).alias(f"{tag}_m"))
     prepared = right.select(right_select)
     if broadcast_max_bytes is not None:
         prepared = broadcast_if_small(prepared, broadcast_max_bytes)
 
-    left_tmp = left.toDF(*[f"__lv{i}" for i in range(len(left.columns))])
-    left_index = {c: i for i, c in enumerate(left.columns)}
     conditions = []
     for lk, rk in zip(left_on, right_on):
-        lcol = F.col(f"__lv{left_index[lk]}")
-        rcol = F.col(key_alias[rk])
+        lcol = left[lk]
+        rcol = prepared[key_alias[rk]]
         conditions.append(lcol.eqNullSafe(rcol) if null_safe else lcol == rcol)
     condition = conditions[0]
     for c in conditions[1:]:
         condition = condition & c
-    joined = left_tmp.join(prepared, condition, "left")
+    joined = left.join(prepared, condition, "left")
 
-    out = [F.col(f"__lv{i}").alias(n) for i, n in enumerate(layout.left_names)]
-    for i, (src, n) in enumerate(zip(layout.right_kept, layout.right_names)):
-        if src in key_alias:
-            out.append(F.col(key_alias[src]).alias(n))
-        else:
-            out.append(F.col(f"__rv{i}").alias(n))
+    out = [
+        left[c] if new == c else left[c].alias(new) for c, new in zip(left.columns, layout.left_names)
+    ]
+    out += [F.col(a).alias(n) for a, n in zip(kept_alias, layout.right_names)]
     if match_flag:
-        out.append(F.coalesce(F.col("__matched"), F.lit(False)).alias(match_flag))
+        out.append(F.coalesce(F.col(f"{tag}_m"), F.lit(False)).alias(match_flag))
     return joined.select(out)

@@ -64,7 +64,7 @@ def _column_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "ordinal bigint, column_name string, data_type string")
 
 
-def _null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, rows, nulls)`` from a single aggregate over ``df``."""
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
         F.count_if(missing(df, c)).alias(f"__n{i}") for i, c in enumerate(columns)
@@ -79,7 +79,7 @@ def _null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """One row per column: ``ordinal``, ``column_name``, ``data_type`` and ``non_null_count`` (NaN is null)."""
-    counts = _null_counts(df, df.columns)
+    counts = null_counts(df, df.columns)
     return (
         _column_table(df, df.columns)
         .join(counts, "column_name")
@@ -101,7 +101,7 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 def missing_report(df: DataFrame) -> DataFrame:
     """Percent missing per column, only columns with some missing; highest first, ties by column order."""
     position = {c: i + 1 for i, c in enumerate(df.columns)}
-    counts = _null_counts(df, df.columns)
+    counts = null_counts(df, df.columns)
     order_col = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(position[c]))])
     with_pct = counts.where(F.col("nulls") > 0).select(
         "column_name",
@@ -121,7 +121,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     no values get 0.
     """
     cells = long_form(df, columns).where(F.col("value").isNotNull())
-    pairs = cells.groupBy("ordinal", "column_name", "value").agg()
+    pairs = cells.select("ordinal", "column_name", "value").distinct()
     found = pairs.groupBy("ordinal", "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
     all_cols = _column_table(df, columns).select("ordinal", "column_name")
     return all_cols.join(found, ["ordinal", "column_name"], "left").select(
@@ -185,7 +185,7 @@ def exact_quantiles(cells: DataFrame, probabilities: Sequence[float] = QUARTILES
     """
     present = cells.where(F.col("value").isNotNull())
     per_value = present.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__w"))
-    cum = global_running_sum(per_value, [F.col("column_name"), F.col("value")], "__w", "__upto")
+    cum = global_running_sum(per_value, [F.col("value")], "__w", "__upto", group=["column_name"])
     cum = cum.withColumn("__from", F.col("__upto") - F.col("__w"))
     sizes = per_value.groupBy("column_name").agg(F.sum("__w").alias("__n"))
     targets = []
@@ -204,10 +204,11 @@ def exact_quantiles(cells: DataFrame, probabilities: Sequence[float] = QUARTILES
     ends = wanted.select("column_name", "__q", "__h", F.lit("lo").alias("__end"), F.col("__lo").alias("__pos")).unionByName(
         wanted.select("column_name", "__q", "__h", F.lit("hi").alias("__end"), F.col("__hi").alias("__pos"))
     )
+    ends = ends.withColumnRenamed("column_name", "__column")
     located = cum.join(
         F.broadcast(ends),
-        (cum["column_name"] == ends["column_name"]) & (ends["__pos"] >= cum["__from"]) & (ends["__pos"] < cum["__upto"]),
-    ).select(ends["column_name"], "__q", "__h", "__end", cum["value"])
+        (F.col("column_name") == F.col("__column")) & (F.col("__pos") >= F.col("__from")) & (F.col("__pos") < F.col("__upto")),
+    ).select("column_name", "__q", "__h", "__end", "value")
     picked = located.groupBy("column_name", "__q", "__h").agg(
         F.max(F.when(F.col("__end") == "lo", F.col("value"))).alias("__vlo"),
         F.max(F.when(F.col("__end") == "hi", F.col("value"))).alias("__vhi"),
@@ -270,7 +271,7 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column in order: type, non-null count, missing percent and exact distinct count."""
-    counts = _null_counts(df, df.columns)
+    counts = null_counts(df, df.columns)
     distinct = distinct_counts(df, df.columns)
     return (
         _column_table(df, df.columns)
@@ -336,6 +337,7 @@ __all__ = [
     "key_check",
     "key_multiplicity",
     "long_form",
+    "null_counts",
     "missing_report",
     "range_check",
     "schema_profile",

@@ -40,34 +40,21 @@ def global_row_number(
     name: str,
     num_partitions: int | None = None,
     split_ties: bool = True,
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """Append ``name``: the 1-based position of each row in ``order`` over the whole frame.
+    """Append ``name``: the 1-based position of each row in ``order`` (within its ``group``, if given).
 
     ``split_ties`` adds the row's position in its input partition as a last
     key, so that a block of identical rows (which range partitioning would
     otherwise send to one task) is spread over several partitions. That
     position is stable when the input is a file scan or a checkpoint.
     """
-    spark_partitions = num_partitions or default_partitions(df)
-    keys = [_as_column(c) for c in order]
-    work = df
+    work = df.withColumn("__one", F.lit(1))
     if split_ties:
         work = work.withColumn("__tie", F.monotonically_increasing_id())
-        keys = keys + [F.col("__tie").asc()]
-    ranged = work.repartitionByRange(spark_partitions, *keys).sortWithinPartitions(*keys)
-    ids = cut_lineage(
-        ranged.withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS))
-        .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    )
-    sizes = ids.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    # At most one row per range partition, so this window is bounded by the partition count.
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    out = ids.join(F.broadcast(offsets), "__part").withColumn(
-        name, (F.col("__offset") + F.col("__local") + F.lit(1)).cast("bigint")
-    )
-    return out.drop("__part", "__local", "__mid", "__offset", "__tie")
+        order = list(order) + [F.col("__tie").asc()]
+    out = global_running_sum(work, order, "__one", name, num_partitions, group)
+    return out.withColumn(name, F.col(name).cast("bigint")).drop("__one", "__tie")
 
 
 def group_offsets(counts: DataFrame, group_cols: Sequence[str], count_col: str, name: str) -> DataFrame:
@@ -99,21 +86,32 @@ def global_running_sum(
     weight: str,
     name: str,
     num_partitions: int | None = None,
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """Append ``name``: the sum of ``weight`` over this row and every row before it in ``order``.
+    """Append ``name``: the sum of ``weight`` over this row and every earlier row in ``order``.
 
-    Same layout as :func:`global_row_number`: a range partitioning on the sort
-    key, a running sum inside each range (one bounded window group per range),
-    and an offset per range from the small table of range totals.
+    With ``group`` the sum restarts for each group. The rows are range
+    partitioned on (group, order) and checkpointed; a running sum inside each
+    range (one bounded window group per range and group) is added to the
+    totals of the earlier ranges of the same group, taken from the small table
+    of range totals.
     """
     spark_partitions = num_partitions or default_partitions(df)
+    groups = [F.col(g) for g in group]
     keys = [_as_column(c) for c in order]
-    ranged = df.repartitionByRange(spark_partitions, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(spark_partitions, *groups, *keys).sortWithinPartitions(*groups, *keys)
     parts = cut_lineage(ranged.withColumn("__part", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS)))
-    within = Window.partitionBy("__part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("__part", *groups).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     local = parts.withColumn("__local", F.sum(weight).over(within))
-    totals = parts.groupBy("__part").agg(F.sum(weight).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    out = local.join(F.broadcast(offsets), "__part").withColumn(name, F.col("__offset") + F.col("__local"))
-    return out.drop("__part", "__local", "__offset")
+    totals = parts.groupBy("__part", *groups).agg(F.sum(weight).alias("__n"))
+    # At most (ranges + groups) rows: each range holds a contiguous run of groups.
+    before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__part", *groups, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    keys_join = [local["__part"] == offsets["__part"]] + [local[g].eqNullSafe(offsets[g]) for g in group]
+    cond = keys_join[0]
+    for c in keys_join[1:]:
+        cond = cond & c
+    out = local.join(F.broadcast(offsets), cond).select(
+        local["*"], (offsets["__offset"] + local["__local"]).alias(name)
+    )
+    return out.drop("__part", "__local")

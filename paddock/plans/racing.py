@@ -21,11 +21,13 @@ Scale notes for the join plan:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.operators.joins import DEFAULT_BROADCAST_BYTES, enrich
 from paddock.operators.transforms import (
@@ -45,6 +47,48 @@ CAREERS = "historical_drivers"
 
 TABLES = (RESULTS, QUALIFYING, DRIVER_STANDINGS, CONSTRUCTOR_STANDINGS, CIRCUITS, CAREERS)
 
+# Declared schemas of the raw feeds, used for streams and for CSV inputs with known types.
+SCHEMAS = {
+    RESULTS: (
+        "race_id BIGINT, season BIGINT, round BIGINT, race_name STRING, race_date STRING, circuit STRING, "
+        "driver_name STRING, driver_number BIGINT, team STRING, grid BIGINT, position BIGINT, points BIGINT, "
+        "laps BIGINT, status STRING, race_time STRING, fastest_lap STRING, recorded_at TIMESTAMP"
+    ),
+    QUALIFYING: (
+        "race_id BIGINT, season BIGINT, round BIGINT, circuit STRING, driver_name STRING, driver_number BIGINT, "
+        "team STRING, qualifying_position BIGINT, q1_time STRING, q2_time STRING, q3_time STRING, "
+        "best_time STRING, gap_to_pole DOUBLE, laps BIGINT"
+    ),
+    DRIVER_STANDINGS: (
+        "race_round BIGINT, position BIGINT, driver_name STRING, team STRING, nationality STRING, "
+        "total_points BIGINT, wins BIGINT, podiums BIGINT, pole_positions BIGINT, fastest_laps BIGINT, "
+        "dnfs BIGINT, races_completed BIGINT, points_per_race DOUBLE"
+    ),
+    CONSTRUCTOR_STANDINGS: (
+        "race_round BIGINT, position BIGINT, constructor STRING, engine STRING, team_principal STRING, "
+        "driver_lineup STRING, total_points BIGINT, wins BIGINT, podiums BIGINT, pole_positions BIGINT, "
+        "fastest_laps BIGINT, dnfs BIGINT, races_entered BIGINT"
+    ),
+    CIRCUITS: (
+        "circuit_name STRING, city STRING, country STRING, circuit_length_km DOUBLE, total_laps BIGINT, "
+        "number_of_turns BIGINT, lap_record STRING, lap_record_holder STRING, lap_record_year BIGINT, "
+        "drs_zones BIGINT, first_race_year BIGINT, circuit_type STRING, elevation_change_m BIGINT, "
+        "race_distance_km DOUBLE"
+    ),
+    CAREERS: (
+        "driver_name STRING, nationality STRING, last_team STRING, birth_year BIGINT, debut_year BIGINT, "
+        "last_active_year BIGINT, career_length_years BIGINT, race_wins BIGINT, pole_positions BIGINT, "
+        "podiums BIGINT, fastest_laps BIGINT, championships BIGINT, estimated_race_starts BIGINT, "
+        "win_rate_percent DOUBLE, podium_rate_percent DOUBLE, career_status STRING"
+    ),
+}
+
+
+def schema(name: str) -> T.StructType:
+    """The declared schema of raw table ``name`` as a StructType."""
+    return T.StructType.fromDDL(SCHEMAS[name])
+
+
 # Natural key of each table (one row per key is expected, never enforced).
 NATURAL_KEYS = {
     RESULTS: ("race_id", "driver_name"),
@@ -142,7 +186,7 @@ class GoldBuild:
 
 
 def _observed(df: DataFrame, name: str, flag: str | None = None) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if flag:
         metrics.append(F.count_if(~F.col(flag)).alias("unmatched"))
@@ -152,16 +196,20 @@ def _observed(df: DataFrame, name: str, flag: str | None = None) -> tuple[DataFr
 def build_gold(
     silver: Mapping[str, DataFrame],
     observe: bool = False,
-    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    broadcast_max_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+    results: DataFrame | None = None,
 ) -> GoldBuild:
     """Join the five silver tables onto the results, label podiums and drop unclassified rows.
 
     With ``observe`` the plan carries row counters (rows in and out of each
     join, and unmatched left rows) that are filled by the first action on
     ``gold``. Without it, Catalyst is free to push the null-position filter
-    down to the results scan.
+    down to the results scan. ``results`` replaces the silver results as the
+    left side (a micro-batch of a stream, for instance). ``broadcast_max_bytes``
+    of None skips measuring the dimension tables; pass tables already marked
+    with :func:`pyspark.sql.functions.broadcast` in that case.
     """
-    master = silver[RESULTS]
+    master = silver[RESULTS] if results is None else results
     widths = [len(master.columns)]
     counts = None
     if observe:
@@ -177,7 +225,7 @@ def build_gold(
             step.left_on,
             step.right_on,
             suffixes=step.suffixes,
-            broadcast_max_bytes=broadcast_max_bytes if step.broadcast else None,
+            broadcast_max_bytes=broadcast_max_bytes if step.broadcast and broadcast_max_bytes else None,
             match_flag=flag,
         )
         if observe:
@@ -203,3 +251,31 @@ def gold_view(gold: DataFrame) -> DataFrame:
 def with_delta(gold: DataFrame) -> DataFrame:
     """Gold plus ``grid_to_finish_delta`` = qualifying_position - position (places gained)."""
     return gold.withColumn(DELTA, F.col("qualifying_position") - F.col("position"))
+
+
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """``(column, SQL type)`` pairs of raw table ``name``, read from its declared schema text."""
+    pairs = []
+    for part in SCHEMAS[name].split(","):
+        column, kind = part.strip().rsplit(" ", 1)
+        pairs.append((column, kind))
+    return pairs
+
+
+def gold_layout() -> list[tuple[str, str]]:
+    """``(column, SQL type)`` of every gold column in order, derived from the schemas and join steps."""
+    from paddock.operators.joins import plan_names
+
+    columns = declared_columns(RESULTS)
+    for step in GOLD_STEPS:
+        if step.left_on[0] == "race_round" and "race_round" not in [c for c, _ in columns]:
+            columns.append(("race_round", "BIGINT"))
+        right = declared_columns(step.table)
+        layout = plan_names([c for c, _ in columns], [c for c, _ in right], step.left_on, step.right_on, step.suffixes)
+        kinds = dict(right)
+        left_kinds = [k for _, k in columns]
+        columns = list(zip(layout.left_names, left_kinds)) + [
+            (new, kinds[old]) for old, new in zip(layout.right_kept, layout.right_names)
+        ]
+    columns.append((LABEL, "BIGINT"))
+    return columns

@@ -85,7 +85,7 @@ def _raw_text(spark: SparkSession, path: str) -> DataFrame:
 def _type_expression(c: str) -> Column:
     v = F.col(f"`{c}`")
     present = v.isNotNull()
-    not_int = F.count_if(present & ~(v.rlike(_INTEGER_PATTERN) & F.try_cast(v, "bigint").isNotNull()))
+    not_int = F.count_if(present & ~(v.rlike(_INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()))
     not_num = F.count_if(present & ~v.rlike(_NUMBER_PATTERN))
     not_bool = F.count_if(present & ~v.isin(*TRUE_TOKENS, *FALSE_TOKENS))
     return (
