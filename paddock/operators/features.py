@@ -69,7 +69,8 @@ def qualifying_deltas(gold: DataFrame) -> DataFrame:
     * ``grid_to_finish_delta`` = qualifying_position - position (places gained);
     * ``grid_gain`` = grid - position, from the actual start slot;
     * ``grid_penalty`` = grid - qualifying_position (places lost before the start);
-    * ``field_size`` = entries in the race and ``qualifying_percentile`` in [0, 1] (1 = pole);
+    * ``entries`` = distinct drivers of the race in gold, and ``qualifying_percentile``
+      in [0, 1] (1 = pole, 0 = last of the race's qualifying order);
     * ``teammate_qualifying_gap`` = qualifying_position minus the mean of the
       team-mates' qualifying positions in the same race (null without one).
 
@@ -77,7 +78,9 @@ def qualifying_deltas(gold: DataFrame) -> DataFrame:
     so a very large race or team never sits in one window task.
     """
     q = F.col("qualifying_position")
-    per_race = gold.groupBy(F.col("race_id").alias("__race")).agg(F.count(F.lit(1)).alias("field_size"))
+    per_race = gold.groupBy(F.col("race_id").alias("__race")).agg(
+        F.count_distinct("driver_name").alias("entries"), F.max(q).alias("__last_place")
+    )
     per_team = (
         gold.where(F.col("team").isNotNull())
         .groupBy(F.col("race_id").alias("__race"), F.col("team").alias("__team"))
@@ -103,8 +106,8 @@ def qualifying_deltas(gold: DataFrame) -> DataFrame:
         (F.col("grid") - F.col("position")).alias("grid_gain"),
         (F.col("grid") - q).alias("grid_penalty"),
         "gap_to_pole",
-        F.col("field_size").cast("bigint").alias("field_size"),
-        F.when(F.col("field_size") > 1, 1 - (q - 1) / (F.col("field_size") - 1)).alias("qualifying_percentile"),
+        F.col("entries").cast("bigint").alias("entries"),
+        F.when(F.col("__last_place") > 1, 1 - (q - 1) / (F.col("__last_place") - 1)).alias("qualifying_percentile"),
         F.when(q.isNotNull() & (mates > 0), q - mates_sum / mates).alias("teammate_qualifying_gap"),
     )
 

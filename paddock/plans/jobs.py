@@ -339,9 +339,10 @@ def split_features_label(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def sort_by_metric(spark: SparkSession, raw_root: str) -> DataFrame:
     results = _raw(spark, raw_root, racing.RESULTS)
-    return transforms.sort_by_metric(
-        results, "points", ascending=False, tie_breakers=["race_id", "driver_name", "recorded_at"], rank_name="sort_rank"
-    )
+    keys = ["race_id", "driver_name", "recorded_at"]
+    # The remaining columns break any tie left, so that the ranks are deterministic.
+    rest = [c for c in results.columns if c not in keys + ["points"]]
+    return transforms.sort_by_metric(results, "points", ascending=False, tie_breakers=keys + rest, rank_name="sort_rank")
 
 
 # --- streams ----------------------------------------------------------------------------

@@ -195,9 +195,11 @@ DROP_NULL_ROWS_SQL = "SELECT * FROM race_results WHERE position IS NOT NULL"
 RACE_RESULTS_SQL = "SELECT * FROM race_results"
 QUALIFYING_SQL = "SELECT * FROM qualifying_results"
 FILL_SENTINEL_SQL = _silver_qualifying()
+_SORT_KEYS = ["race_id", "driver_name", "recorded_at"]
 SORT_BY_METRIC_SQL = (
-    "SELECT *, CAST(row_number() OVER (ORDER BY points DESC NULLS LAST, race_id, driver_name, recorded_at) AS BIGINT) "
-    "AS sort_rank FROM race_results"
+    "SELECT *, CAST(row_number() OVER (ORDER BY points DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _SORT_KEYS + [c for c in RESULTS_COLUMNS if c not in _SORT_KEYS + ["points"]])
+    + ") AS BIGINT) AS sort_rank FROM race_results"
 )
 POSITION_DELTA_SQL = with_gold(
     f"SELECT race_id, driver_name, qualifying_position, position, qualifying_position - position AS {DELTA} FROM gold"
@@ -301,10 +303,10 @@ def _correlation_rows(target: str, order: str) -> str:
     return f"WITH {GOLD_MASTER_CTES}, gd AS ({GOLD_WITH_DELTA}) " + _ranked(rows, order, "corr_rank")
 
 
-# Ranks compare correlations rounded to 12 places, so that float noise between engines
+# Ranks compare correlations rounded to 9 places, so that float noise between engines
 # does not reorder columns whose correlations are equal.
-TARGET_CORRELATION_SQL = _correlation_rows(racing.LABEL, "round(corr, 12) DESC NULLS LAST, column_name")
-POSITION_CORRELATION_SQL = _correlation_rows("position", "round(corr, 12) ASC NULLS LAST, column_name")
+TARGET_CORRELATION_SQL = _correlation_rows(racing.LABEL, "round(corr, 9) DESC NULLS LAST, column_name")
+POSITION_CORRELATION_SQL = _correlation_rows("position", "round(corr, 9) ASC NULLS LAST, column_name")
 
 INPUT_KEY_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{', '.join(keys)}' AS key_columns, "

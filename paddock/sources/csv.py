@@ -54,10 +54,16 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# On reading, an unquoted empty field is reported as this marker and read as null, so that
+# it stays distinct from a quoted empty string ("") written for an empty text value.
+_READ_NULL_MARKER = "\u0000"
+
+
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV dataset written by :func:`csv_sink` with a known schema."""
     return (
         spark.read.options(**_CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
