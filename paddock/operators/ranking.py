@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.sources.workspace import cut_lineage
 
@@ -80,6 +81,40 @@ def ranked_report(
     return ranked.select(rank_name, *cols)
 
 
+def _local_sums(weight: str, result_type: str):
+    """``mapInPandas`` body: running sum of ``weight`` inside one sorted range, restarting per group.
+
+    Rows arrive sorted by (group, order), so a group occupies consecutive rows
+    and only the first group of a batch can continue from the previous batch.
+    ``__gkey`` identifies the group of each row.
+    """
+    import numpy as np
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        last_key, carry = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf["__gkey"].to_numpy()
+            w = pdf[weight].fillna(0).to_numpy()
+            starts = np.empty(len(keys), dtype=bool)
+            starts[0] = True
+            starts[1:] = keys[1:] != keys[:-1]
+            run_id = np.cumsum(starts) - 1
+            total = np.cumsum(w)
+            base = (total - w)[starts]
+            local = total - base[run_id]
+            if last_key is not None and keys[0] == last_key:
+                local[run_id == 0] += carry
+            last_key, carry = keys[-1], local[-1]
+            yield pdf.assign(__part=np.int32(part), __local=local.astype(result_type))
+
+    return run
+
+
 def global_running_sum(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -91,19 +126,28 @@ def global_running_sum(
     """Append ``name``: the sum of ``weight`` over this row and every earlier row in ``order``.
 
     With ``group`` the sum restarts for each group. The rows are range
-    partitioned on (group, order) and checkpointed; a running sum inside each
-    range (one bounded window group per range and group) is added to the
-    totals of the earlier ranges of the same group, taken from the small table
-    of range totals.
+    partitioned on (group, order) and sorted inside each range; one
+    vectorised pass per range (``mapInPandas``) adds the running sum within the
+    range, and the result is checkpointed. The totals of the earlier ranges of
+    the same group come from the small table of range totals. Only the range
+    partitioning shuffles the rows.
     """
     spark_partitions = num_partitions or default_partitions(df)
     groups = [F.col(g) for g in group]
     keys = [_as_column(c) for c in order]
-    ranged = df.repartitionByRange(spark_partitions, *groups, *keys).sortWithinPartitions(*groups, *keys)
-    parts = cut_lineage(ranged.withColumn("__part", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS)))
-    within = Window.partitionBy("__part", *groups).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
-    local = parts.withColumn("__local", F.sum(weight).over(within))
-    totals = parts.groupBy("__part", *groups).agg(F.sum(weight).alias("__n"))
+    gkey = F.xxhash64(*groups) if group else F.lit(0).cast("long")
+    kind = "long" if dict(df.dtypes)[weight] in ("int", "bigint", "smallint", "tinyint") else "double"
+    ranged = (
+        df.withColumn("__gkey", gkey)
+        .repartitionByRange(spark_partitions, *groups, *keys)
+        .sortWithinPartitions(*groups, *keys)
+    )
+    schema = T.StructType(
+        ranged.schema.fields
+        + [T.StructField("__part", T.IntegerType()), T.StructField("__local", T.LongType() if kind == "long" else T.DoubleType())]
+    )
+    local = cut_lineage(ranged.mapInPandas(_local_sums(weight, "int64" if kind == "long" else "float64"), schema))
+    totals = local.groupBy("__part", *groups).agg(F.sum(weight).alias("__n"))
     # At most (ranges + groups) rows: each range holds a contiguous run of groups.
     before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", *groups, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
@@ -114,4 +158,4 @@ def global_running_sum(
     out = local.join(F.broadcast(offsets), cond).select(
         local["*"], (offsets["__offset"] + local["__local"]).alias(name)
     )
-    return out.drop("__part", "__local")
+    return out.drop("__part", "__local", "__gkey")
