@@ -145,7 +145,6 @@ def join_driver_standings(spark: SparkSession, raw_root: str) -> DataFrame:
     return _joined_through(spark, raw_root, 3)
 
 
-
 def join_constructor_standings(spark: SparkSession, raw_root: str) -> DataFrame:
     """After the fourth join: the results' columns, race_round and the entrant's standings columns."""
     before = _joined_through(spark, raw_root, 3)
@@ -222,9 +221,15 @@ def input_key_check(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def sparse_leaky_column_cleanup(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Gold without its sparse, near-unique text and race-outcome columns (the label kept)."""
     return features.drop_sparse_and_leaky(gold_table(spark, raw_root))
 
 
+def column_cleanup_plan(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per gold column: keep or drop, and why (sparse, near-unique text, race outcome)."""
+    return features.cleanup_plan(gold_table(spark, raw_root))
+
+
 # --- statistics -------------------------------------------------------------------------
 
 

@@ -175,18 +175,17 @@ ROW_COUNT_CHECK_SQL = with_gold(
 )
 
 
-def _describe(value: str, name: str, source: str, exact: bool = True) -> str:
+def _describe(value: str, name: str, source: str) -> str:
     v = f"CAST({value} AS DOUBLE)"
-    q = "quantile_cont" if exact else "quantile_cont"
     return (
         f"SELECT '{name}' AS column_name, CAST(count({v}) AS BIGINT) AS count, avg({v}) AS mean, "
-        f"stddev_samp({v}) AS std, min({v}) AS min, {q}({v}, 0.25) AS q25, {q}({v}, 0.5) AS q50, "
-        f"{q}({v}, 0.75) AS q75, max({v}) AS max FROM {source}"
+        f"stddev_samp({v}) AS std, min({v}) AS min, quantile_cont({v}, 0.25) AS q25, "
+        f"quantile_cont({v}, 0.5) AS q50, quantile_cont({v}, 0.75) AS q75, max({v}) AS max FROM {source}"
     )
 
 
 DESCRIBE_NUMERIC_SQL = with_gold(
-    _describe("points", "points", "gold") + " UNION ALL " + _describe(f"qualifying_position - position", DELTA, "gold")
+    _describe("points", "points", "gold") + " UNION ALL " + _describe("qualifying_position - position", DELTA, "gold")
 )
 
 PODIUM_FLAG_SQL = "SELECT *, CAST(CASE WHEN position <= 3 THEN 1 ELSE 0 END AS BIGINT) AS is_podium FROM race_results"
@@ -336,7 +335,6 @@ def _shapes_sql() -> str:
         f"CAST({len(racing.declared_columns(n))} AS BIGINT) AS column_count FROM {n}"
         for i, n in enumerate(racing.TABLES)
     ]
-    widths = [len(RESULTS_COLUMNS)]
     stages = ["base"] + [f"after_{s.name}" for s in racing.GOLD_STEPS]
     for k in range(len(racing.GOLD_STEPS) + 1):
         body = _join_through_sql(k) if k else "SELECT * FROM race_results"
@@ -345,7 +343,6 @@ def _shapes_sql() -> str:
             f"SELECT CAST({len(racing.TABLES) + k + 1} AS BIGINT), '{stages[k]}', CAST(count(*) AS BIGINT), "
             f"CAST({width if width else _width_after(k)} AS BIGINT) FROM ({body}) s"
         )
-    del widths
     parts.append(
         f"SELECT CAST({len(racing.TABLES) + len(racing.GOLD_STEPS) + 2} AS BIGINT), 'gold', CAST(count(*) AS BIGINT), "
         f"CAST({len(GOLD_NAMES)} AS BIGINT) FROM ({with_gold('SELECT * FROM gold')}) g"
