@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +56,26 @@ def fit_podium_model(train: DataFrame, features: Sequence[str] = PRE_RACE_FEATUR
 
 
 def score(fitted, rows: DataFrame, features: Sequence[str] = PRE_RACE_FEATURES) -> DataFrame:
-    """``race_id, driver_name, podium_probability`` per distinct key (mean over the key's rows)."""
-    prepared, _, _ = _prepared(rows, features)
-    scored = fitted.transform(prepared).select(
-        "race_id", "driver_name", vector_to_array("probability")[1].alias("p")
-    )
+    """``race_id, driver_name, podium_probability`` per distinct key (mean over the key's rows).
+
+    Scoring is a column expression built from the fitted medians and
+    coefficients, sigmoid(intercept + sum of coefficient * feature), so it runs
+    in Spark's generated code and the model object never travels to a task.
+    """
+    imputer, assembler, lr = fitted.stages
+    medians = imputer.surrogateDF.first().asDict()
+    prepared, imputed, _ = _prepared(rows, features)
+    filled = {c: F.coalesce(F.col(c), F.lit(float(medians[c]) if medians[c] is not None else 0.0)) for c in imputed}
+    terms = []
+    for name, weight in zip(assembler.getInputCols(), lr.coefficients.toArray().tolist()):
+        source = name[: -len("_imp")] if name.endswith("_imp") else name
+        value = filled[source] if source in filled else F.col(source)
+        terms.append(value * F.lit(float(weight)))
+    linear = F.lit(float(lr.intercept))
+    for t in terms:
+        linear = linear + t
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+    scored = prepared.select("race_id", "driver_name", probability.alias("p"))
     return scored.groupBy("race_id", "driver_name").agg(F.avg("p").alias("podium_probability"))
 
 
