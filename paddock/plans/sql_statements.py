@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the racing jobs, used to check them.
+"""SQL statements (DuckDB dialect) stating what the racing jobs return, used to check them.
 
 Every statement runs over the raw tables registered as views under their own
 names (``race_results``, ``qualifying_results`` and so on) and states what a

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import duck_over, same_rows
 from paddock.plans import jobs
-from paddock.plans.reference_sql import oracle_queries
+from paddock.plans.sql_statements import oracle_queries
 
 JOBS = {
     "bronze_ingest": jobs.bronze_ingest,
@@ -78,6 +78,6 @@ def test_every_job_with_sql_is_listed():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, odd, duck, name):
+def test_job_matches_sql_statements(spark, odd, duck, name):
     ok, why = same_rows(JOBS[name](spark, odd), duck, SQL[name])
     assert ok, why
