@@ -58,17 +58,6 @@ def global_row_number(
     return out.withColumn(name, F.col(name).cast("bigint")).drop("__one", "__tie")
 
 
-def group_offsets(counts: DataFrame, group_cols: Sequence[str], count_col: str, name: str) -> DataFrame:
-    """Running total of ``count_col`` over the groups before each group, in ``group_cols`` order.
-
-    ``counts`` holds one row per group, so the window sees one row per group.
-    """
-    before = Window.orderBy(*[F.col(c).asc_nulls_first() for c in group_cols]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return counts.select(*group_cols, F.coalesce(F.sum(count_col).over(before), F.lit(0)).cast("bigint").alias(name))
-
-
 def ranked_report(
     df: DataFrame,
     order: Sequence[Column | str],
