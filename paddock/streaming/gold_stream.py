@@ -34,12 +34,32 @@ def _fixed_tables(silver: Mapping[str, DataFrame], max_bytes: int) -> dict[str,
     return fixed
 
 
+def _for_batch(fixed: Mapping[str, DataFrame], results: DataFrame) -> dict[str, DataFrame]:
+    """The fixed tables, with the fact tables cut down to the races of this micro-batch.
+
+    A batch holds a few races, so a semi-join on its race ids (their list is
+    measured and broadcast when small) lets each batch shuffle only the
+    qualifying and standings rows it can match, instead of the whole tables.
+    Keys compare null-safely, as in the joins themselves.
+    """
+    races = broadcast_if_small(results.select(F.col("race_id").alias("__race")).distinct())
+    cut = dict(fixed)
+    for step in racing.GOLD_STEPS:
+        if step.broadcast or step.left_on[0] not in ("race_id", "race_round"):
+            continue
+        key = step.right_on[0]
+        table = fixed[step.table]
+        cut[step.table] = table.join(races, table[key].eqNullSafe(races["__race"]), "left_semi")
+    return cut
+
+
 def gold_batch_writer(fixed: Mapping[str, DataFrame], gold_dir: str, checks_dir: str):
     """The ``foreachBatch`` function: enrich one batch, write it and its row check idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         results = racing.clean_table(racing.RESULTS, batch)
-        build = racing.build_gold(fixed, observe=True, broadcast_max_bytes=None, results=results)
+        tables = _for_batch(fixed, results)
+        build = racing.build_gold(tables, observe=True, broadcast_max_bytes=None, results=results)
         folder = f"{BATCH_COLUMN}={batch_id:012d}"
         build.gold.write.mode("overwrite").parquet(f"{gold_dir}/{folder}")
         counts = build.counts
