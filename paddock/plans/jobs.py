@@ -116,9 +116,12 @@ def parquet_scan_qualifying(spark: SparkSession, raw_root: str) -> DataFrame:
 # --- the joins one by one ---------------------------------------------------------------
 
 
-def _joined_through(spark: SparkSession, raw_root: str, steps: int) -> DataFrame:
+def _join_steps(spark: SparkSession, raw_root: str, steps: int) -> tuple[list[str], list[DataFrame]]:
+    """The silver results' columns and the joined frame after each of the first ``steps`` joins."""
     silver = silver_tables(spark, raw_root)
     master = silver[racing.RESULTS]
+    results_cols = list(master.columns)
+    frames = []
     for step in racing.GOLD_STEPS[:steps]:
         if step.left_on[0] == "race_round" and "race_round" not in master.columns:
             master = transforms.alias_key(master, "race_id", "race_round")
@@ -130,34 +133,33 @@ def _joined_through(spark: SparkSession, raw_root: str, steps: int) -> DataFrame
             suffixes=step.suffixes,
             broadcast_max_bytes=DEFAULT_BROADCAST_BYTES if step.broadcast else None,
         )
-    return master
+        frames.append(master)
+    return results_cols, frames
 
 
 def join_qualifying(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _joined_through(spark, raw_root, 1)
+    return _join_steps(spark, raw_root, 1)[1][-1]
 
 
 def join_circuits(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _joined_through(spark, raw_root, 2)
+    return _join_steps(spark, raw_root, 2)[1][-1]
 
 
 def join_driver_standings(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _joined_through(spark, raw_root, 3)
+    return _join_steps(spark, raw_root, 3)[1][-1]
 
 
 def join_constructor_standings(spark: SparkSession, raw_root: str) -> DataFrame:
     """After the fourth join: the results' columns, race_round and the entrant's standings columns."""
-    before = _joined_through(spark, raw_root, 3)
-    after = _joined_through(spark, raw_root, 4)
-    results_cols = silver_tables(spark, raw_root)[racing.RESULTS].columns
+    results_cols, frames = _join_steps(spark, raw_root, 4)
+    before, after = frames[-2], frames[-1]
     return after.select(*results_cols, "race_round", *after.columns[len(before.columns):])
 
 
 def join_career(spark: SparkSession, raw_root: str) -> DataFrame:
     """After the fifth join: the results' columns and the career columns."""
-    before = _joined_through(spark, raw_root, 4)
-    after = _joined_through(spark, raw_root, 5)
-    results_cols = silver_tables(spark, raw_root)[racing.RESULTS].columns
+    results_cols, frames = _join_steps(spark, raw_root, 5)
+    before, after = frames[-2], frames[-1]
     return after.select(*results_cols, *after.columns[len(before.columns):])
 
 
