@@ -11,7 +11,11 @@ from paddock.llm.byte_pair import encode_and_decode
 from paddock.llm.exact_dedup import exact_duplicates
 from paddock.llm.exact_search import top_k, whole_vectors
 from paddock.llm.hash_ring import shard_documents
+from paddock.llm.language_id import identify_languages
+from paddock.llm.main_text import extract_main_text
+from paddock.llm.near_duplicates import near_duplicate_groups
 from paddock.llm.packing import pack_documents
+from paddock.llm.secret_scan import find_secrets
 from paddock.llm.url_rules import Rule, apply_url_rules
 
 URL_RULES = (
@@ -41,10 +45,31 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return shard_documents(_table(spark, root, "documents"))
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for all documents from models that never saw a third of them, picked by checksum."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _table(spark, root, "documents")
+    judged = identify_languages(docs, use=~held_out)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
+    return near_duplicate_groups(_table(spark, root, "documents"), words=4, part=85, whole=100)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    return extract_main_text(_table(spark, root, "pages"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    return find_secrets(_table(spark, root, "documents"))
+
+
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encode_and_decode(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
 
