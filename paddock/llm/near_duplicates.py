@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +36,7 @@ from paddock.llm.shingles import shingle_set
 from paddock.sources.workspace import cut_lineage
 
 COORDINATES = 128
+FINE_COORDINATES = 2048  # for the last check before whole sets are compared
 LEAF = 32  # points below a node of the tree
 BLOCK = 2048  # nodes of one shingle that are compared with as many others at a time
 HUBS = 3
@@ -52,13 +53,13 @@ def _node(hashes: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def _point(hashes: np.ndarray) -> bytes:
+def _point(hashes: np.ndarray, coordinates: int = COORDINATES) -> bytes:
     """Numbers of hashes per group, each up to 255; what is above that follows from the set's size."""
-    return np.minimum(np.bincount(hashes % np.uint64(COORDINATES), minlength=COORDINATES), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount(hashes % np.uint64(coordinates), minlength=coordinates), 255).astype(np.uint8).tobytes()
 
 
 def _points(column: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
 
 
 def _overlap_bound(x: np.ndarray, over_x: np.ndarray, y: np.ndarray, over_y: np.ndarray) -> np.ndarray:
@@ -84,13 +85,13 @@ def _describe(words: int):
 
 
 def _first_shingles(words: int, part: int, whole: int, frequent: np.ndarray):
-    """``token, node, n`` for the shingles that a set must share one of with any similar set."""
+    """``token, node`` for the shingles that a set must share one of with any similar set."""
     tokens, ranks = np.sort(frequent), np.argsort(frequent)
 
     def run(batches: Iterator[Columns]) -> Iterator[Columns]:
         seen: set[int] = set()
         for batch in batches:
-            found, nodes, sizes = [], [], []
+            found, nodes = [], []
             for text in batch["text"]:
                 s = shingle_set(text, words)
                 node = _node(s)
@@ -104,9 +105,8 @@ def _first_shingles(words: int, part: int, whole: int, frequent: np.ndarray):
                 first = s[: len(s) + (-part * len(s)) // whole + 1]
                 found.append(_signed(first))
                 nodes.append(np.full(len(first), node))
-                sizes.append(np.full(len(first), len(s)))
             if found:
-                yield {"token": np.concatenate(found), "node": np.concatenate(nodes), "n": np.concatenate(sizes)}
+                yield {"token": np.concatenate(found), "node": np.concatenate(nodes)}
 
     return run
 
@@ -115,11 +115,10 @@ def _search(part: int, whole: int):
     """Pairs of a left and a right node whose points allow enough overlap, found with a tree over the left points."""
 
     def run(rows: Columns) -> Columns:
-        right = np.array(rows["right"], dtype=bool)
         token, node, n, comp = (np.array(rows[c], dtype=np.int64) for c in ("token", "node", "n", "comp"))
         points = _points(rows["point"])
         over = n - points.sum(axis=1, dtype=np.int64)
-        left = np.flatnonzero(~right)
+        left = np.flatnonzero(rows["as_left"])
         # Packing by size, then by the first coordinates, keeps similar points of a token together.
         left = left[np.lexsort((points[left, 1], points[left, 0] // 4, n[left] // 8, token[left]))]
         if not len(left):
@@ -132,7 +131,7 @@ def _search(part: int, whole: int):
         most, most_over = np.maximum.reduceat(points[left], starts), np.maximum.reduceat(over[left], starts)
         smallest, leaf_token = np.minimum.reduceat(n[left], starts), token[left[starts]]
         a, b = [], []
-        for i in np.flatnonzero(right):
+        for i in np.flatnonzero(rows["as_right"]):
             low, high = np.searchsorted(leaf_token, token[i], "left"), np.searchsorted(leaf_token, token[i], "right")
             # whole * overlap >= part * union, with the union as both sizes less the overlap
             bound = _overlap_bound(most[low:high], most_over[low:high], points[i], over[i])
@@ -142,8 +141,10 @@ def _search(part: int, whole: int):
                 found = node[below[((part + whole) * bound >= part * (n[below] + n[i])) & (comp[below] != comp[i])]]
                 a.append(found)
                 b.append(np.full(len(found), node[i]))
-        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
-        return {"a": np.minimum(a, b), "b": np.maximum(a, b)}
+        if not a:
+            return {"a": [], "b": []}
+        found = np.sort(np.stack([np.concatenate(a), np.concatenate(b)]), axis=0)
+        return dict(zip("ab", np.unique(found, axis=1)))
 
     return run
 
@@ -159,9 +160,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
     def sets(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
             found = [shingle_set(t, words) for t in batch["text"]]
-            yield {"node": [_node(s) for s in found], "shingles": [s.tobytes() for s in found]}
+            yield {
+                "node": [_node(s) for s in found], "n": [len(s) for s in found],
+                "point": [_point(s, FINE_COORDINATES) for s in found], "shingles": [s.tobytes() for s in found],
+            }
 
-    known = cut_lineage(map_columns(texts, sets, "node long, shingles binary").dropDuplicates(["node"]))
+    known = cut_lineage(map_columns(texts, sets, "node long, n long, point binary, shingles binary").dropDuplicates(["node"]))
+    pairs = _possible(pairs, known, part, whole)
 
     def compare(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
@@ -195,18 +200,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     often = sorted(often.orderBy(F.desc("times"), "token").limit(FREQUENT).collect(), key=lambda r: (r["times"], r["token"]))
     frequent = np.array([r["token"] for r in often], dtype=np.int64).view(np.uint64)
 
-    first = map_columns(texts.select("text"), _first_shingles(words, part, whole, frequent), "token long, node long, n long")
+    first = map_columns(texts.select("text"), _first_shingles(words, part, whole, frequent), "token long, node long")
     of_token = Window.partitionBy("token")
     spot = F.xxhash64("node", "token")
     shared = cut_lineage(
         first.withColumn("hub", F.min(F.struct(spot.alias("spot"), "node")).over(of_token)["node"])
         .withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token))
-        .where("several").select("token", "node", "n", "hub").distinct()
+        .where("several").select("token", "node", "hub").distinct()
     )
 
     hubs = shared.where("node <> hub").select("node", F.struct(F.xxhash64("hub").alias("spot"), "hub").alias("hub")).distinct()
     hubs = hubs.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("hub")), 1, HUBS).alias("hubs"))
-    near = hubs.select("node", F.explode("hubs.hub").alias("hub")).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    near = hubs.select("node", F.explode("hubs.hub").alias("hub")).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = _verified(_possible(near, nodes, part, whole), docs, nodes, words, part, whole)
     roots = connected_components(links)
 
@@ -234,7 +239,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, part: int, whole: int) -> Data
 
     of_a = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_x"), F.col("point").alias("x"))
     of_b = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_y"), F.col("point").alias("y"))
-    return map_columns(pairs.distinct().join(of_a, "a").join(of_b, "b"), run, "a long, b long")
+    return map_columns(pairs.join(of_a, "a").join(of_b, "b"), run, "a long, b long")
 
 
 def _between_components(placed: DataFrame, nodes: DataFrame, part: int, whole: int) -> DataFrame:
@@ -248,17 +253,23 @@ def _between_components(placed: DataFrame, nodes: DataFrame, part: int, whole: i
         F.max(F.struct("count", "comp"))["comp"].alias("main"), F.sum("count").alias("all"),
         (F.sum("count") - F.max("count")).alias("others"),
     ).where("others > 0")
-    blocks = placed.join(sizes, "token").join(nodes, "node").select(
-        "token", "node", "comp", "n", "point", (F.col("comp") != F.col("main")).alias("other"),
+    spot = F.xxhash64("node", "token")
+    i, j = F.pmod(spot, "lefts").cast("int"), F.pmod(spot, "rights").cast("int")
+
+    def cell(as_left: bool, as_right: Column | bool, i: Column, j: Column) -> Column:
+        return F.struct(F.lit(as_left).alias("as_left"), F.lit(as_right).alias("as_right"), i.alias("i"), j.alias("j"))
+
+    zero = F.lit(0)
+    as_left = F.transform(F.sequence(zero, F.col("rights") - 1), lambda other: cell(True, False, i, other))
+    as_right = F.transform(F.sequence(zero, F.col("lefts") - 1), lambda other: cell(False, True, other, j))
+    cells = (
+        F.when((F.col("lefts") == 1) & (F.col("rights") == 1), F.array(cell(True, F.col("other"), zero, zero)))
+        .when(F.col("other"), F.concat(as_left, as_right)).otherwise(as_left)
+    )
+    blocks = placed.join(sizes, "token").select(
+        "token", "node", "comp", (F.col("comp") != F.col("main")).alias("other"),
         F.ceil(F.col("all") / BLOCK).cast("int").alias("lefts"), F.ceil(F.col("others") / BLOCK).cast("int").alias("rights"),
         F.when(F.col("all") > BLOCK, F.col("token")).otherwise(F.pmod(F.xxhash64("token"), F.lit(tasks))).alias("task"),
     )
-
-    def each(count: str):
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    columns = ["task", "token", "node", "comp", "n", "point"]
-    spot = F.xxhash64("node", "token")
-    left = blocks.select(*columns, F.lit(False).alias("right"), F.pmod(spot, "lefts").cast("int").alias("i"), each("rights").alias("j"))
-    right = blocks.where("other").select(*columns, F.lit(True).alias("right"), each("lefts").alias("i"), F.pmod(spot, "rights").cast("int").alias("j"))
-    return map_group(left.unionByName(right).groupBy("task", "i", "j"), _search(part, whole), "a long, b long")
+    dealt = blocks.join(nodes, "node").select("task", "token", "node", "comp", "n", "point", F.inline(cells))
+    return map_group(dealt.groupBy("task", "i", "j"), _search(part, whole), "a long, b long")
