@@ -22,7 +22,7 @@ class WordCache:
 
     def join(self, words: list[str]) -> bytes:
         known = self.known
-        new = set(words) - known.keys()
+        new = {w for w in words if w not in known}
         if new:
             if len(known) + len(new) > self.limit:
                 known.clear()
