@@ -45,10 +45,12 @@ def exact_duplicates(docs: DataFrame, hash128: Callable[[Column], Column] = F.md
         .groupBy("hash").agg(F.min("body").alias("low"), F.max("body").alias("high"))
         .where("low <> high").select("hash")
     )
-    apart = texts.join(collided, "hash", "left_semi").select(
-        "doc_id", "points", "hash", F.sha2("body", 256).alias("text_sha256"), "body"
-    )
-    members = rows.join(collided, "hash", "left_anti").withColumn("body", F.lit("")).unionByName(apart)
+    members = rows.withColumn("body", F.lit(""))
+    if not collided.isEmpty():
+        apart = texts.join(collided, "hash", "left_semi").select(
+            "doc_id", "points", "hash", F.sha2("body", 256).alias("text_sha256"), "body"
+        )
+        members = members.join(collided, "hash", "left_anti").unionByName(apart)
 
     groups = members.groupBy("hash", "body").agg(
         F.count(F.lit(1)).alias("group_size"), F.min(F.struct(-F.col("points"), "doc_id")).alias("best")
