@@ -32,7 +32,7 @@ from paddock.llm.word_cache import WordCache
 
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-SPACE_AFTER_SPACE = re.compile(r"\s ")
+SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 
 
 def byte_characters() -> dict[int, str]:

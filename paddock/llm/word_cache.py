@@ -7,7 +7,6 @@ has met, so the tokenizer itself runs only on new ones.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -36,18 +35,24 @@ class WordTokenizer:
     """A ``tokenizers`` file whose pre-tokenizer drops white space, so that texts can be encoded word by word."""
 
     # White space to Python but not to the tokenizer; added tokens, which may span words.
-    NOT_BY_WORD = re.compile("[\x1c-\x1f]|<\\|")
+    NOT_BY_WORD = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache = WordCache(self._encode_all)
+        self.cache = WordCache(self._encode_words)
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """One call for all words; the tokens' places in the joined text say whose they are."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        starts = np.array([start for start, _ in found.offsets])
+        ends = np.cumsum([len(w) + 1 for w in words])
+        cuts = [0, *np.searchsorted(starts, ends).tolist()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, text: str) -> bytes:
-        if self.NOT_BY_WORD.search(text):
-            return self._encode_all([text])[0]
+        if any(part in text for part in self.NOT_BY_WORD):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return self.cache.join(text.split())
