@@ -185,19 +185,6 @@ class GoldBuild:
     counts: StepCounts | None = None
 
 
-def spread_small_input(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when it arrives in fewer splits than the cluster has cores.
-
-    A large input is read in many splits and passes through unchanged (no
-    extra shuffle); a small one, read as one or two splits, would otherwise run
-    every broadcast join and aggregate after it in one or two tasks.
-    """
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() >= sc.defaultParallelism:
-        return df
-    return df.repartition(sc.defaultParallelism, *keys)
-
-
 def _observed(df: DataFrame, name: str, flag: str | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
@@ -223,7 +210,6 @@ def build_gold(
     with :func:`pyspark.sql.functions.broadcast` in that case.
     """
     master = silver[RESULTS] if results is None else results
-    master = spread_small_input(master, NATURAL_KEYS[RESULTS])
     widths = [len(master.columns)]
     counts = None
     if observe:
@@ -233,9 +219,13 @@ def build_gold(
         if step.left_on[0] == "race_round" and "race_round" not in master.columns:
             master = alias_key(master, "race_id", "race_round")
         flag = "__step_matched" if observe else None
+        right = silver[step.table]
+        if step is GOLD_STEPS[0]:
+            # A shuffle join at every size: it spreads the results over the cluster for all later steps.
+            right = right.hint("merge")
         master = enrich(
             master,
-            silver[step.table],
+            right,
             step.left_on,
             step.right_on,
             suffixes=step.suffixes,
