@@ -24,16 +24,24 @@ OUTCOME_COLUMNS = (
 )
 
 
+def latest_entries(results: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per race and driver, with ``columns`` as recorded last: repeats and amended results collapse."""
+    keys = ["race_id", "driver_name"]
+    rest = [c for c in dict.fromkeys(["recorded_at", *columns]) if c not in keys]
+    latest = results.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("__latest"))
+    return latest.select(*keys, "__latest.*").select(*keys, *[c for c in columns if c not in keys])
+
+
 def rolling_form(gold: DataFrame, size: int = FORM_WINDOW) -> DataFrame:
-    """Per result: the driver's average finish, points and podium rate over their last ``size`` entries.
+    """Per race and driver: the driver's average finish, points and podium rate over their last ``size`` entries.
 
     Entries are ordered by race date, race id and recording time; the window
     includes the current entry. ``form_entries`` says how many entries the
     averages cover (fewer than ``size`` at the start of a career).
     """
     order = [F.col("race_date").asc(), F.col("race_id").asc(), F.col("recorded_at").asc()]
-    base = gold.where(F.col("driver_name").isNotNull()).select(
-        "driver_name", "race_id", "race_date", "recorded_at", "position", "points", "is_podium"
+    base = latest_entries(
+        gold.where(F.col("driver_name").isNotNull()), ["race_date", "recorded_at", "position", "points", "is_podium"]
     )
     out = rolling(
         base,
@@ -77,6 +85,7 @@ def qualifying_deltas(gold: DataFrame) -> DataFrame:
     Race and team aggregates are grouped (combined map-side) and joined back,
     so a very large race or team never sits in one window task.
     """
+    gold = latest_entries(gold, ["team", "grid", "qualifying_position", "position", "gap_to_pole"])
     q = F.col("qualifying_position")
     per_race = gold.groupBy(F.col("race_id").alias("__race")).agg(
         F.count_distinct("driver_name").alias("entries"), F.max(q).alias("__last_place")

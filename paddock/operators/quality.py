@@ -40,6 +40,8 @@ def _comparable_text(df: DataFrame, name: str) -> Column:
         value = F.when(value == 0, F.lit(0.0).cast(dtype)).otherwise(value)
     if isinstance(dtype, T.StringType):
         return value
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(value).cast("string")  # local text is the same for two instants when clocks go back
     return value.cast("string")
 
 

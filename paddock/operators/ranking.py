@@ -50,12 +50,23 @@ def global_row_number(
     otherwise send to one task) is spread over several partitions. That
     position is stable when the input is a file scan or a checkpoint.
     """
-    work = df.withColumn("__one", F.lit(1))
+    work = df
     if split_ties:
         work = work.withColumn("__tie", F.monotonically_increasing_id())
         order = list(order) + [F.col("__tie").asc()]
-    out = global_running_sum(work, order, "__one", name, num_partitions, group)
-    return out.withColumn(name, F.col(name).cast("bigint")).drop("__one", "__tie")
+    if group:
+        out = global_running_sum(work.withColumn("__one", F.lit(1)), order, "__one", name, num_partitions, group)
+        return out.withColumn(name, F.col(name).cast("bigint")).drop("__one", "__tie")
+    keys = [_as_column(c) for c in order]
+    ranged = work.repartitionByRange(num_partitions or default_partitions(df), *keys).sortWithinPartitions(*keys)
+    placed = cut_lineage(ranged.withColumn("__at", F.monotonically_increasing_id()))
+    part = F.shiftright("__at", _LOCAL_BITS)
+    sizes = placed.groupBy(part.alias("__part")).count()
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = sizes.select("__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
+    local = F.col("__at").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1
+    out = placed.join(F.broadcast(offsets), part == F.col("__part"))
+    return out.withColumn(name, F.col("__offset") + local).drop("__at", "__tie", "__part", "__offset")
 
 
 def ranked_report(
@@ -140,11 +151,13 @@ def global_running_sum(
     # At most (ranges + groups) rows: each range holds a contiguous run of groups.
     before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", *groups, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # Only a group that began in an earlier range has an offset: at most one row per range.
+    offsets = offsets.where("__offset <> 0")
     keys_join = [local["__part"] == offsets["__part"]] + [local[g].eqNullSafe(offsets[g]) for g in group]
     cond = keys_join[0]
     for c in keys_join[1:]:
         cond = cond & c
-    out = local.join(F.broadcast(offsets), cond).select(
-        local["*"], (offsets["__offset"] + local["__local"]).alias(name)
+    out = local.join(F.broadcast(offsets), cond, "left").select(
+        local["*"], (F.coalesce(offsets["__offset"], F.lit(0)) + local["__local"]).alias(name)
     )
     return out.drop("__part", "__local", "__gkey")

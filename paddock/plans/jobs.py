@@ -288,7 +288,9 @@ def driver_win_rate(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def driver_dnf_ratio(spark: SparkSession, raw_root: str) -> DataFrame:
-    return summaries.driver_dnf_ratio(gold_table(spark, raw_root))
+    """From the results themselves: gold has already dropped entries without a position."""
+    results = silver_tables(spark, raw_root)[racing.RESULTS]
+    return summaries.driver_dnf_ratio(features.latest_entries(results, ["status"]))
 
 
 def driver_rolling_form(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -153,7 +153,7 @@ def target_correlation(gold: DataFrame, target: str = racing.LABEL, ascending: b
 def mutual_information(gold: DataFrame, row_id: str | None = None) -> DataFrame:
     """Mutual information of each zero-filled numeric feature with the podium label, highest first."""
     wide = racing.with_delta(gold)
-    features = [c for c in numeric_columns(wide) if c != racing.LABEL]
+    features = [c for c in numeric_columns(wide) if c not in (racing.LABEL, row_id)]
     mi = stats.mutual_information(wide, features, racing.LABEL, k=3, row_id=row_id)
     return ranked_report(mi, [F.col("mi").desc(), F.col("feature").asc()], "mi_rank")
 
@@ -161,7 +161,7 @@ def mutual_information(gold: DataFrame, row_id: str | None = None) -> DataFrame:
 def feature_ranking(gold: DataFrame, row_id: str | None = None) -> DataFrame:
     """Per feature: label correlation (before any fill) and mutual information, ranked by the latter."""
     wide = racing.with_delta(gold)
-    features = [c for c in numeric_columns(wide) if c != racing.LABEL]
+    features = [c for c in numeric_columns(wide) if c not in (racing.LABEL, row_id)]
     corr = stats.correlation_with(wide, features, racing.LABEL).withColumnRenamed("column_name", "feature")
     mi = stats.mutual_information(wide, features, racing.LABEL, k=3, row_id=row_id)
     joined = corr.join(mi, "feature").select(

@@ -144,11 +144,13 @@ DRIVER_WIN_RATE_SQL = with_gold(
     "count(*) FILTER (WHERE position = 1) / count(*) AS win_rate FROM gold WHERE driver_name IS NOT NULL "
     "GROUP BY driver_name"
 )
-DRIVER_DNF_RATIO_SQL = with_gold(
+# One row per race and driver, as recorded last; entries without a position count too.
+DRIVER_DNF_RATIO_SQL = (
     "SELECT driver_name, CAST(count(*) AS BIGINT) AS races, CAST(count(*) FILTER (WHERE finished) AS BIGINT) AS finishes, "
     "CAST(count(*) FILTER (WHERE NOT finished) AS BIGINT) AS dnfs, count(*) FILTER (WHERE NOT finished) / count(*) AS dnf_ratio "
-    "FROM (SELECT driver_name, coalesce(status = 'Finished' OR regexp_matches(status, '^\\+[0-9]+ Laps?$'), false) AS finished "
-    "FROM gold WHERE driver_name IS NOT NULL) t GROUP BY driver_name"
+    "FROM (SELECT driver_name, coalesce(status = 'Finished' OR regexp_matches(status, '^\\+[0-9]+ Laps?$'), false) AS finished, "
+    "row_number() OVER (PARTITION BY race_id, driver_name ORDER BY recorded_at DESC, status DESC) AS n "
+    "FROM race_results WHERE driver_name IS NOT NULL) t WHERE n = 1 GROUP BY driver_name"
 )
 KEY_CARDINALITY_SQL = with_gold(
     "SELECT 'race_id' AS column_name, CAST(count(DISTINCT race_id) AS BIGINT) AS distinct_count FROM gold "

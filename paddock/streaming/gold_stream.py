@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from paddock.plans import racing
-from paddock.streaming.ingest import landing_reader
+from paddock.streaming.ingest import landing_path, landing_reader, one_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -85,9 +85,9 @@ def gold_from_stream(
     gold_dir = f"{work}/gold/{racing.MASTER}"
     checks_dir = f"{work}/gold/row_checks"
     fixed = _fixed_tables(silver, broadcast_max_bytes)
-    source = landing_reader(
-        spark, racing.schema(racing.RESULTS), file_glob or f"{racing.RESULTS}.parquet", files_per_batch
-    ).parquet(landing)
+    source = landing_reader(spark, racing.schema(racing.RESULTS), files_per_batch).parquet(
+        landing_path(landing, file_glob or one_table(racing.RESULTS))
+    )
     query = (
         source.writeStream.foreachBatch(gold_batch_writer(fixed, gold_dir, checks_dir))
         .option("checkpointLocation", f"{work}/checkpoints/gold")

@@ -20,17 +20,25 @@ from paddock.sources.layers import table_path
 
 
 def landing_reader(
-    spark: SparkSession, schema: T.StructType, file_glob: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataStreamReader:
-    """A Parquet stream reader with an explicit schema, optionally limited to files matching ``file_glob``."""
+    """A Parquet stream reader with an explicit schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader
 
 
+def landing_path(landing: str, table_glob: str | None) -> str:
+    """Where a stream finds its files: tables in ``landing`` that match ``table_glob``, single files or folders of part files."""
+    return f"{landing}/{table_glob}" if table_glob else landing
+
+
+def one_table(name: str) -> str:
+    """A pattern that only the table ``name`` matches; a stream reads a single file only through a pattern."""
+    return f"{name}.parque[t]"
+
+
 def ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -46,7 +54,7 @@ def ingest_stream(
     Run it again (same ``checkpoint``) to pick up files that arrived since; a
     long-running deployment uses a processing-time trigger instead.
     """
-    source = landing_reader(spark, schema, file_glob, files_per_batch).parquet(landing)
+    source = landing_reader(spark, schema, files_per_batch).parquet(landing_path(landing, file_glob))
     query = (
         source.writeStream.format("parquet")
         .outputMode("append")
@@ -60,7 +68,7 @@ def ingest_stream(
 
 def ingest_results_stream(spark: SparkSession, landing: str, work: str, file_glob: str | None = None) -> DataFrame:
     """Stream race results from ``landing`` into ``work``'s bronze layer and return bronze read back."""
-    glob = file_glob or f"{racing.RESULTS}.parquet"
+    glob = file_glob or one_table(racing.RESULTS)
     ingest_stream(
         spark,
         landing,

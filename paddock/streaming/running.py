@@ -34,7 +34,7 @@ def _run(stream: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def driver_summary_stream(spark: SparkSession, gold_source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def driver_summary_stream(spark: SparkSession, gold_source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Per driver: avg_finish, avg_qualifying, podium_rate, avg_points and races, over all gold rows so far."""
     schema = spark.read.parquet(gold_source).schema
     rows = landing_reader(spark, schema, files_per_batch=files_per_batch).parquet(gold_source)
@@ -50,7 +50,7 @@ def driver_summary_stream(spark: SparkSession, gold_source: str, work: str, file
     return spark.read.parquet(path)
 
 
-def class_counts_stream(spark: SparkSession, gold_source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def class_counts_stream(spark: SparkSession, gold_source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Per podium label value: rows so far and their percent of the labelled rows so far."""
     schema = spark.read.parquet(gold_source).schema
     rows = landing_reader(spark, schema, files_per_batch=files_per_batch).parquet(gold_source)

@@ -76,9 +76,18 @@ def test_rolling_form_and_qualifying_deltas(spark, data_root):
     raw = os.path.join(data_root, "sf0.001")
     form = jobs.driver_rolling_form(spark, raw)
     gold = jobs.gold_table(spark, raw)
-    assert form.count() == gold.count()
+    entries = gold.select("race_id", "driver_name").distinct().count()
+    assert form.count() == entries
     assert form.agg(F.max("form_entries")).collect()[0][0] == 5
     deltas = jobs.qualifying_delta_features(spark, raw)
-    assert deltas.count() == gold.count()
+    assert deltas.count() == entries
     bad = deltas.where((F.col("qualifying_percentile") < 0) | (F.col("qualifying_percentile") > 1)).count()
     assert bad == 0
+
+
+def test_report_ranks_the_same_features_as_the_query(spark, data_root, scratch):
+    raw = os.path.join(data_root, "sf0.001")
+    gold = jobs.gold_table(spark, raw).withColumn("__row_id", F.monotonically_increasing_id())
+    gold.write.parquet(f"{scratch}/gold.parquet")
+    ranked = medallion.feature_ranking(spark.read.parquet(f"{scratch}/gold.parquet"), "__row_id")
+    assert "__row_id" not in [r.feature for r in ranked.collect()] and ranked.count() == 53

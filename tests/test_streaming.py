@@ -80,3 +80,11 @@ def test_running_summaries_equal_the_batch_ones(spark, data_root, scratch):
     expected = {r["is_podium"]: r["row_count"] for r in jobs.class_counts(spark, raw).collect()}
     assert {k: v[0] for k, v in classes.items()} == expected
     assert abs(sum(v[1] for v in classes.values()) - 100.0) < 1e-9
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, data_root, scratch):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "race_results.parquet"))
+    table.repartition(3).write.parquet(f"{scratch}/raw/race_results.parquet")
+    single = ingest.ingest_results_stream(spark, os.path.join(data_root, "sf0.001"), f"{scratch}/one")
+    parts = ingest.ingest_results_stream(spark, f"{scratch}/raw", f"{scratch}/many")
+    assert single.count() == parts.count() == table.count() and parts.exceptAll(table).isEmpty()
