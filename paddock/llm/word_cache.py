@@ -15,7 +15,7 @@ import numpy as np
 class WordCache:
     """Ids as little-endian unsigned 32-bit numbers; holds at most ``limit`` words plus those of one text."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 1_500_000):
         self.encode_words, self.limit = encode_words, limit
         self.known: dict[str, bytes] = {}
 
