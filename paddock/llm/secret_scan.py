@@ -31,7 +31,6 @@ CANDIDATE = r"[A-Za-z0-9_+/\-]{16,}={0,2}"
 CREDENTIAL_NAMES = r"(?i)token|secret|passw|pwd|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer"
 CHANGES = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"
 TRAINING_ROWS = 20_000  # labelled findings of each kind, about
-DICTIONARY_DOCUMENTS = 2_000  # about
 DICTIONARY_GROUPS = 3_000
 FEATURES = ["length", "change_share", "digit_share", "covered_share", "in_path", "named", "assigned", "quoted"]
 
@@ -42,12 +41,12 @@ def _picked(key: str, rows: int, wanted: int) -> Column:
 
 
 def letter_groups(docs: DataFrame) -> list[str]:
-    """The most frequent three-letter groups of the words in a bounded sample of documents."""
-    sample = docs.where(_picked("doc_id", docs.count(), DICTIONARY_DOCUMENTS)).select(F.lower("text").alias("text"))
-    word = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[a-z]{3,}"), F.lit(0))).alias("word"))
+    """The most frequent three-letter groups of the words of all documents."""
+    # Each different word is cut into groups once, however often it occurs.
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]{3,}"), F.lit(0))).alias("word")).groupBy("word").count()
     starts = F.sequence(F.lit(1), F.length("word") - 2)
-    groups = word.select(F.explode(F.transform(starts, lambda i: F.substring(F.col("word"), i, F.lit(3)))).alias("g"))
-    return [r["g"] for r in groups.groupBy("g").count().orderBy(F.desc("count"), "g").limit(DICTIONARY_GROUPS).collect()]
+    groups = words.select("count", F.explode(F.transform(starts, lambda i: F.substring(F.col("word"), i, F.lit(3)))).alias("g"))
+    return [r["g"] for r in groups.groupBy("g").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "g").limit(DICTIONARY_GROUPS).collect()]
 
 
 def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
