@@ -7,6 +7,7 @@ has met, so the tokenizer itself runs only on new ones.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -36,14 +37,40 @@ class WordTokenizer:
 
     # White space to Python but not to the tokenizer; added tokens, which may span words.
     NOT_BY_WORD = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+    PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may begin a contraction
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.cache = WordCache(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Punctuation after letters is a piece of its own, so the letters are encoded apart from it."""
+        letters = [w.rstrip(self.PUNCTUATION) for w in words]
+        letters = [part if part.isalpha() else "" for part in letters]
+        ends = [w[len(part) :] for w, part in zip(words, letters)]
+        ids = {"": b""}
+        for parts, encode in ((letters, self._encode_letters), (ends, self._encode_any)):
+            if new := list(set(parts) - ids.keys()):
+                ids.update(zip(new, encode(new)))
+        return [ids[part] + ids[end] for part, end in zip(letters, ends)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """One call for all words, divided after each token that ends a piece."""
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        cuts = [0, *(np.flatnonzero(self.ends_piece[ids]) + 1).tolist()]
+        if len(cuts) != len(words) + 1:  # a word has at least one piece, and one of these has more
+            return self._encode_any(words)
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _encode_any(self, words: list[str]) -> list[bytes]:
         """One call for all words; the tokens' places in the joined text say whose they are."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4")
