@@ -59,6 +59,7 @@ class BytePairCodec:
         self.strings |= {i: token.encode() for token, i in self.specials.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         self.words = WordCache(self._encode_words)
+        self.pieces = WordCache(self._encode_pieces)  # words differ in their punctuation more than in their letters
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Ids of one piece, given the ids of its bytes."""
@@ -96,7 +97,10 @@ class BytePairCodec:
         return [first, *[" " + w for w in others]]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = ([i for piece in PRE_TOKENS.findall(w) for i in self.merge([self.byte_ids[b] for b in piece.encode()])] for w in words)
+        return [self.pieces.join(PRE_TOKENS.findall(w)) for w in words]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        ids = (self.merge([self.byte_ids[b] for b in p.encode()]) for p in pieces)
         return [np.array(x, dtype="<u4").tobytes() for x in ids]
 
     def encode(self, text: str) -> bytes:
