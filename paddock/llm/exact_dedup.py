@@ -27,6 +27,21 @@ def without_white_space(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
+def _points(text: Column) -> Column:
+    return F.length(F.coalesce(text, F.lit("")))
+
+
+def _collided(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The hashes that different texts share; ``texts`` has ``hash, body``, ``rows`` the same rows' ``hash``."""
+    # min and max combine inside each task, so a group of copies moves one text per task, not one per row.
+    several = rows.groupBy("hash").count().where("count > 1").select("hash")
+    return cut_lineage(
+        texts.join(several, "hash", "left_semi")
+        .groupBy("hash").agg(F.min("body").alias("low"), F.max("body").alias("high"))
+        .where("low <> high").select("hash")
+    )
+
+
 def exact_duplicates(docs: DataFrame, hash128: Callable[[Column], Column] = F.md5) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -34,17 +49,10 @@ def exact_duplicates(docs: DataFrame, hash128: Callable[[Column], Column] = F.md
     stays, then the smallest ``doc_id``.
     """
     texts = docs.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("points"), without_white_space(F.col("text")).alias("body")
+        "doc_id", _points(F.col("text")).alias("points"), without_white_space(F.col("text")).alias("body")
     ).withColumn("hash", hash128(F.col("body")))
     rows = cut_lineage(texts.select("doc_id", "points", "hash", F.sha2("body", 256).alias("text_sha256")))
-
-    # min and max combine inside each task, so a group of copies moves one text per task, not one per row.
-    several = rows.groupBy("hash").count().where("count > 1").select("hash")
-    collided = cut_lineage(
-        texts.join(several, "hash", "left_semi")
-        .groupBy("hash").agg(F.min("body").alias("low"), F.max("body").alias("high"))
-        .where("low <> high").select("hash")
-    )
+    collided = _collided(texts, rows)
     members = rows.withColumn("body", F.lit(""))
     if not collided.isEmpty():
         apart = texts.join(collided, "hash", "left_semi").select(
@@ -61,11 +69,32 @@ def exact_duplicates(docs: DataFrame, hash128: Callable[[Column], Column] = F.md
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every group of equal texts; repeated rows under one id become one row."""
-    kept = exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("__kept_id")).count()
-    kept = cut_lineage(kept.withColumnRenamed("count", "__rows"))
-    def rows(which: str) -> DataFrame:
-        return docs.join(kept.where(which), docs["doc_id"].eqNullSafe(kept["__kept_id"]), "left_semi")
+def drop_exact_duplicates(docs: DataFrame, hash128: Callable[[Column], Column] = F.md5) -> DataFrame:
+    """``docs`` with one row of every group of equal texts, whatever ids the rows have.
 
-    return rows("__rows = 1").unionByName(rows("__rows > 1").dropDuplicates(["doc_id"]))
+    The row that stays is chosen as in :func:`exact_duplicates`; of several rows with
+    the same id and equally long, equal texts any one stays.
+    """
+    body = without_white_space(F.col("text"))
+    texts = docs.select("doc_id", _points(F.col("text")).alias("points"), hash128(body).alias("hash"), body.alias("body"))
+    rows = cut_lineage(texts.drop("body"))
+    collided = _collided(texts, rows)
+    keyed = docs.withColumns({"__points": _points(F.col("text")), "__hash": hash128(body), "__body": F.lit("")})
+    members = rows.withColumn("body", F.lit(""))
+    if not collided.isEmpty():
+        shared = collided.withColumnRenamed("hash", "__hash")
+        apart = keyed.join(shared, "__hash", "left_semi").withColumn("__body", body)
+        keyed = keyed.join(shared, "__hash", "left_anti").unionByName(apart)
+        members = members.join(collided, "hash", "left_anti").unionByName(texts.join(collided, "hash", "left_semi"))
+
+    # Rows that can't be told apart are counted first, so each group's best row comes with the number of its likes.
+    alike = members.groupBy("hash", "body", "doc_id", "points").agg(F.count(F.lit(1)).alias("rows"))
+    best = alike.groupBy("hash", "body").agg(F.min(F.struct((-F.col("points")).alias("shorter"), "doc_id", "rows")).alias("best"))
+    best = cut_lineage(best.select("hash", "body", "best.doc_id", (-F.col("best.shorter")).alias("points"), "best.rows"))
+
+    def kept(which: str) -> DataFrame:
+        b = best.where(which)
+        same = (keyed["__hash"] == b["hash"]) & (keyed["__body"] == b["body"]) & (keyed["__points"] == b["points"])
+        return keyed.join(b, same & keyed["doc_id"].eqNullSafe(b["doc_id"]), "left_semi")
+
+    return kept("rows = 1").unionByName(kept("rows > 1").dropDuplicates(["__hash", "__body"])).select(*docs.columns)

@@ -57,6 +57,14 @@ def test_dropping_duplicates_keeps_the_columns_and_collapses_repeated_rows(spark
     assert drop_exact_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("weak", [False, True])
+def test_dropping_duplicates_keeps_different_texts_under_one_id(spark, weak):
+    rows = [(None, "one"), (None, "two"), (None, "t w o"), (None, "two"), (5, "three"), (5, "four"), (5, "four"), (6, "one"), (7, "five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_exact_duplicates(docs, (lambda body: F.lit("same")) if weak else F.md5)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter([(None, "one"), (None, "t w o"), (5, "three"), (5, "four"), (7, "five")])
+
+
 def test_search_matches_brute_force_with_many_equal_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = [[float(x) for x in rng.normal(size=4)] for _ in range(150)] + [[0.5, 0.5, -0.25, 1.0]] * 120
