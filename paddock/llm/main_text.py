@@ -4,8 +4,9 @@ The standard library's parser streams a page's events; nothing builds a tree.
 Block elements end a line, and each line keeps its text, its number of tags and
 the chain of containers around it. The ratio of text to tags per line is smoothed
 with a Gaussian and cut at its standard deviation: the lines above form the content
-clusters. The innermost container that holds most of their text is the
-article, and all of its lines belong to the result, short ones included, except
+clusters. The innermost container that holds most of their text leads to the
+article: the article or main element around it or, without one, the outermost
+container that adds no marked part. All of its lines belong to the result, short ones included, except
 parts that are marked as something else (menus, notices, adverts, forms,
 comments) or that are only links outside the clusters.
 
@@ -39,6 +40,7 @@ NOT_ARTICLE = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+SILENT = frozenset("head script style noscript template".split())  # never shown, so they say nothing about what is around them
 MOSTLY = 0.8  # share of the clusters' text that the article's container holds
 SIGMA = 1.0
 
@@ -51,6 +53,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool]] = []  # containers and skipped elements; True where the text is skipped
         self.path: tuple[int, ...] = ()
+        self.articles: dict[int, str] = {}  # article and main elements
+        self.marked: dict[int, int] = defaultdict(int)  # pieces of skipped text in each container
         self.skipped = self.tags = self.linked = self.links = self.count = 0
         self.text: list[str] = []
 
@@ -81,6 +85,8 @@ class _Lines(HTMLParser):
             self.skipped += skip
             self.count += 1
             self.path = (*self.path, self.count)
+            if tag in ("article", "main"):
+                self.articles[self.count] = tag
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -101,6 +107,17 @@ class _Lines(HTMLParser):
             self.text.append(data)
             if self.links:
                 self.linked += len(data)
+        elif not data.isspace() and not any(t in SILENT for t, _ in self.open):
+            for container in (0, *self.path):
+                self.marked[container] += 1
+
+    def article_around(self, path: tuple[int, ...]) -> int:
+        """The container of the whole article whose main part is the last of ``path``."""
+        for kind in ("article", "main"):
+            for container in reversed(path):
+                if self.articles.get(container) == kind:
+                    return container
+        return next(c for c in path if self.marked[c] == self.marked[path[-1]])
 
 
 def main_text(html: str | None) -> str:
@@ -117,12 +134,13 @@ def main_text(html: str | None) -> str:
     content = smooth >= min(smooth.std(), smooth.max())
 
     held: dict[int, int] = defaultdict(int)
-    depth: dict[int, int] = {0: 0}
+    paths: dict[int, tuple[int, ...]] = {}
     for (text, _, linked, path), inside in zip(page.lines, content):
-        for level, container in enumerate((0, *path)):
-            depth[container] = level
+        path = (0, *path)
+        for level, container in enumerate(path, 1):
+            paths[container] = path[:level]
             held[container] += (len(text) - min(linked, len(text))) * bool(inside)
-    article = max((c for c in held if held[c] >= MOSTLY * held[0]), key=lambda c: (depth[c], -c))
+    article = page.article_around(paths[max((c for c in held if held[c] >= MOSTLY * held[0]), key=lambda c: (len(paths[c]), -c))])
     return "\n\n".join(
         text for (text, _, linked, path), inside in zip(page.lines, content)
         if (article == 0 or article in path) and (inside or linked < MOSTLY * len(text))

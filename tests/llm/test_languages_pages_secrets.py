@@ -52,6 +52,14 @@ def test_main_text_keeps_the_whole_article_and_nothing_else():
     assert main_text(PAGE).split("\n\n") == ["Title & more", body, "Short one.Bold x", body, "first", "second"]
 
 
+@pytest.mark.parametrize("inner", ["<section>{}</section>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>", "<div><section>{}</section></div>"])
+@pytest.mark.parametrize("outer", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_text_beside_the_longest_part_of_an_article_stays(inner, outer):
+    body = (PARAGRAPH * 5).strip()
+    page = "<body><nav>Menu</nav>" + outer.format("<h1>Title</h1><p>Intro</p>" + inner.format(body) + "<p>End") + f"<footer>{PARAGRAPH}</footer></body>"
+    assert main_text(page).split("\n\n") == ["Title", "Intro", body, "End"]
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("<p>", ""), ("plain", "plain"), ("<p>a &lt; b", "a < b"), ("<nav>x</nav>", ""), ("</div></p>x<", "x<")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
