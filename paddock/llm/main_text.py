@@ -34,17 +34,32 @@ NOT_TEXT = frozenset(
     "head script style noscript template nav header footer aside form button select textarea option svg math iframe object canvas"
     " video audio dialog menu".split()
 )
-# Words of class, id and role attributes that mark a part as not belonging to the article.
+# Words of class, id and role attributes that mark a part as not belonging to the article. In headings and
+# paragraphs only whole names count: "related" marks one, "related-work" doesn't.
 NOT_ARTICLE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
 SILENT = frozenset("head script style noscript template".split())  # never shown, so they say nothing about what is around them
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
+OWN_HEADER = re.compile(r"(article|entry|post|story)[^a-z]*header")
 MOSTLY = 0.8  # share of the clusters' text that the article's container holds
 SIGMA = 1.0
 
 
+def _is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether the attributes mark an element as foreign; an article's own header is part of it."""
+    names = [n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()]
+    for name in names:
+        words = {name} if tag in PROSE else set(re.split(r"[^a-z]+", name))
+        if in_article or OWN_HEADER.fullmatch(name):
+            words.discard("header")
+        if not words.isdisjoint(NOT_ARTICLE):
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects ``(text, tags, characters in links, containers)`` for each line of a page."""
 
@@ -75,9 +90,11 @@ class _Lines(HTMLParser):
             self.links += 1
         if tag in VOID:
             return
-        marks = {w for name, value in attrs if name in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
-        in_article = tag == "header" and any(t == "article" for t, _ in self.open)
-        skip = (tag in NOT_TEXT and not in_article) or (not marks.isdisjoint(NOT_ARTICLE) and tag not in ("html", "body", "article", "main"))
+        in_article = any(t == "article" for t, _ in self.open)
+        if tag == "header" and in_article:
+            skip = False
+        else:
+            skip = tag in NOT_TEXT or (tag not in ("html", "body", "article", "main") and _is_marked(tag, attrs, in_article))
         if skip or tag in CONTAINERS or tag in NOT_TEXT or (self.skipped and tag in BLOCKS):
             if skip:
                 self.end_line()

@@ -60,6 +60,16 @@ def test_text_beside_the_longest_part_of_an_article_stays(inner, outer):
     assert main_text(page).split("\n\n") == ["Title", "Intro", body, "End"]
 
 
+@pytest.mark.parametrize("title", [
+    '<header class="entry-header"><h1>Title</h1></header>', '<div class="entry-header"><h1>Title</h1></div>',
+    '<h1 class="post-header">Title</h1>', '<h1 class="header">Title</h1>', '<p class="related-work">Title</p>', '<p class="lead social-policy">Title</p>',
+])
+def test_class_names_of_titles_and_paragraphs_do_not_remove_them(title):
+    body = PARAGRAPH.strip()
+    page = f'<article>{title}<p>{body}</p><p class="advert">Buy</p><div class="social-links"><p>{body}</p></div></article>'
+    assert main_text(page).split("\n\n") == ["Title", body]
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("<p>", ""), ("plain", "plain"), ("<p>a &lt; b", "a < b"), ("<nav>x</nav>", ""), ("</div></p>x<", "x<")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
