@@ -64,7 +64,7 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     low = F.lower("value")
     starts = F.sequence(F.lit(1), F.length("value") - 2)
     covered = F.size(F.filter(F.transform(starts, lambda i: F.substring(low, i, F.lit(3))), lambda g: g.isin(dictionary or [""])))
-    context = F.concat_ws(" ", "before2", "before", "own")
+    context = F.concat_ws(" ", "before2", "before", F.replace(F.col("own"), F.col("value"), F.lit("")))
     return found.select(
         "doc_id", "word_index", "value",
         F.length("value").cast("double").alias("length"),
@@ -72,7 +72,7 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         (F.regexp_count("value", F.lit("[0-9]")) / F.length("value")).alias("digit_share"),
         (covered / (F.length("value") - 2)).alias("covered_share"),
         F.col("own").rlike(r"://|[\w-]/[\w-]+/|\.\w{1,4}$").cast("double").alias("in_path"),
-        F.regexp_replace(context, CANDIDATE, "").rlike(CREDENTIAL_NAMES).cast("double").alias("named"),
+        context.rlike(CREDENTIAL_NAMES).cast("double").alias("named"),
         (F.col("before").rlike("[=:]$") | F.col("own").rlike(r"^[^=:]{1,40}[=:]\W*\w")).cast("double").alias("assigned"),
         F.col("own").rlike("[\"'`]").cast("double").alias("quoted"),
     )

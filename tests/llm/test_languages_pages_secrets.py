@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.language_id import identify_languages
 from paddock.llm.main_text import extract_main_text, main_text
-from paddock.llm.secret_scan import find_secrets, redact_secrets
+from paddock.llm.secret_scan import candidates, find_secrets, label_assignments, redact_secrets
 
 WORDS = {
     "aa": "tal miro sanu keli poda runi vesta lomi".split(),
@@ -104,6 +104,14 @@ def test_secrets_are_found_and_long_words_are_not(leaks):
     assert {r.doc_id: r.value for r in find_secrets(docs).collect()} == planted
 
 
+def test_long_variable_names_name_their_values(spark):
+    key = made_up_key(random.Random(1))
+    forms = ["AWS_SECRET_ACCESS_KEY={}", 'AWS_SECRET_ACCESS_KEY = "{}"', 'export GITHUB_ACCESS_TOKEN="{}"', 'token = "{}"', "NUMBER_OF_THE_ORDER = {}"]
+    docs = spark.createDataFrame([(i, f.format(key)) for i, f in enumerate(forms)], "doc_id long, text string")
+    found = label_assignments(candidates(docs, [])).where("label = 1").collect()
+    assert sorted((r.doc_id, r.value) for r in found) == [(i, key) for i in range(4)]
+
+
 def test_redaction_changes_only_the_secrets(leaks):
     docs, planted = leaks
     before = {r.doc_id: r.text for r in docs.collect()}
