@@ -12,7 +12,8 @@ Vectors are whole numbers (components scaled and floored), so scores are exact.
 
 Defined cases: vectors that are null, or hold a null or a component that is not
 finite, take no part; a query with fewer than ``k`` candidates returns them all;
-a query's own row is recognised by its id; an empty table gives no rows. All
+a query's own row is recognised by its id; identical rows count as one, and rows
+with one id and different vectors are searched, and found, each on its own; an empty table gives no rows. All
 vectors that take part have the same number of components.
 """
 
@@ -50,7 +51,7 @@ def _scores(cell: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray,
 def _histograms(k: int, span: int, width: int):
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         if (scored := _scores(cell)) is None:
-            return pd.DataFrame({"query_id": [], "bin": [], "n": []})
+            return pd.DataFrame({"row": [], "bin": [], "n": []})
         queries, _, score, other = scored
         above_low = score - queries["low"].to_numpy()[:, None]
         use = other & (above_low >= 0) & (above_low < span)
@@ -59,7 +60,7 @@ def _histograms(k: int, span: int, width: int):
         # Bins below the cell's own k-th score can't hold the k-th of all.
         above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
         row, col = np.nonzero((counts > 0) & (above < k))
-        return pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[row], "bin": col, "n": counts[row, col]})
+        return pd.DataFrame({"row": queries["row"].to_numpy()[row], "bin": col, "n": counts[row, col]})
 
     return run
 
@@ -67,13 +68,13 @@ def _histograms(k: int, span: int, width: int):
 def _winners(k: int):
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         if (scored := _scores(cell)) is None:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []})
         queries, vectors, score, other = scored
         low = queries["low"].to_numpy()[:, None]
         equal = other & (score == low)
         row, col = np.nonzero((other & (score > low)) | (equal & (equal.cumsum(axis=1) <= k)))
         ids = queries["vec_id"].to_numpy()[row], vectors["vec_id"].to_numpy()[col]
-        return pd.DataFrame({"query_id": ids[0], "vec_id": ids[1], "score": score[row, col]})
+        return pd.DataFrame({"row": queries["row"].to_numpy()[row], "query_id": ids[0], "vec_id": ids[1], "score": score[row, col]})
 
     return run
 
@@ -83,7 +84,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, query_block: int =
 
     ``vectors`` has ``vec_id`` and ``v`` (see :func:`whole_vectors`).
     """
-    rows = cut_lineage(vectors.select("vec_id", "v", is_query.alias("is_query"), F.monotonically_increasing_id().alias("row")))
+    different = vectors.select("vec_id", "v", is_query.alias("is_query")).distinct()
+    rows = cut_lineage(different.withColumn("row", F.monotonically_increasing_id()))
     norm2 = F.aggregate("v", F.lit(0.0), lambda total, c: total + c.cast("double") * c)
     n, n_queries, most = rows.agg(F.count("vec_id"), F.count_if("is_query"), F.max(norm2)).first()
     slices, groups = -(-(n or 1) // vector_block), -(-(n_queries or 1) // query_block)
@@ -96,31 +98,31 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, query_block: int =
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     vectors_placed = rows.select(
-        "vec_id", "v", F.lit(0).cast("long").alias("low"), F.lit(False).alias("asks"), part(slices, 1).alias("slice"), each(groups).alias("group")
+        "row", "vec_id", "v", F.lit(0).cast("long").alias("low"), F.lit(False).alias("asks"), part(slices, 1).alias("slice"), each(groups).alias("group")
     )
-    queries = rows.where("is_query").select("vec_id", "v", part(groups, 2).alias("group"))
+    queries = rows.where("is_query").select("row", "vec_id", "v", part(groups, 2).alias("group"))
 
     def in_cells(state: DataFrame, body, schema: str) -> DataFrame:
-        placed = queries.join(state.withColumnRenamed("query_id", "vec_id"), "vec_id").select(
-            "vec_id", "v", "low", F.lit(True).alias("asks"), each(slices).alias("slice"), "group"
+        placed = queries.join(state, "row").select(
+            "row", "vec_id", "v", "low", F.lit(True).alias("asks"), each(slices).alias("slice"), "group"
         )
         return placed.unionByName(vectors_placed).groupBy("slice", "group").applyInPandas(body, schema)
 
-    state = queries.select(F.col("vec_id").alias("query_id"), F.lit(-bound).cast("long").alias("low"), F.lit(0).cast("long").alias("above"))
+    state = queries.select("row", F.lit(-bound).cast("long").alias("low"), F.lit(0).cast("long").alias("above"))
     span = 2 * bound + 1
     while span > 1:
         width = -(-span // BINS)
-        bins = in_cells(state, _histograms(k, span, width), "query_id long, bin int, n long").groupBy("query_id", "bin").agg(F.sum("n").alias("n"))
-        down = Window.partitionBy("query_id").orderBy(F.desc("bin"))  # at most BINS rows
-        reached = bins.withColumn("upto", F.sum("n").over(down)).join(state, "query_id").where(
+        bins = in_cells(state, _histograms(k, span, width), "row long, bin int, n long").groupBy("row", "bin").agg(F.sum("n").alias("n"))
+        down = Window.partitionBy("row").orderBy(F.desc("bin"))  # at most BINS rows
+        reached = bins.withColumn("upto", F.sum("n").over(down)).join(state, "row").where(
             (F.col("above") + F.col("upto") >= k) & (F.col("above") + F.col("upto") - F.col("n") < k)
-        ).select("query_id", F.col("bin").alias("hit"), (F.col("upto") - F.col("n")).alias("passed"))
+        ).select("row", F.col("bin").alias("hit"), (F.col("upto") - F.col("n")).alias("passed"))
         # A query with fewer than k candidates reaches no bin and keeps the lowest bound.
-        state = cut_lineage(state.join(reached, "query_id", "left").select(
-            "query_id", (F.col("low") + F.coalesce("hit", F.lit(0)) * width).alias("low"),
+        state = cut_lineage(state.join(reached, "row", "left").select(
+            "row", (F.col("low") + F.coalesce("hit", F.lit(0)) * width).alias("low"),
             (F.col("above") + F.coalesce("passed", F.lit(0))).alias("above"),
         ))
         span = width
-    best = in_cells(state, _winners(k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = in_cells(state, _winners(k), "row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -82,6 +82,19 @@ def test_search_matches_brute_force_with_many_equal_vectors(spark):
     assert top_k(whole_vectors(df.where("vec_id < 0")), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_rows_do_not_change_the_search(spark):
+    rng = np.random.default_rng(6)
+    vectors = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=4)]) for i in range(60)], "vec_id long, embedding array<float>")
+    whole, is_query = whole_vectors(vectors), F.col("vec_id") % 20 == 0
+    once = sorted(top_k(whole, is_query, k=5).collect())
+    assert len(once) == 15
+    assert sorted(top_k(whole.unionByName(whole).unionByName(whole), is_query, k=5).collect()) == once
+    # A second vector under a query's id is a query of its own.
+    other = whole.where("vec_id = 1").withColumn("vec_id", F.lit(20).cast("long"))
+    two = Counter(r.query_id for r in top_k(whole.unionByName(other), is_query, k=5).collect())
+    assert two == {0: 5, 20: 10, 40: 5}
+
+
 @pytest.mark.parametrize("shards", [1, 7, 40])
 def test_shards_hold_equal_counts_with_gapless_slots(docs, shards):
     rows = shard_documents(docs, shards=shards).collect()
