@@ -1,17 +1,18 @@
-"""Credentials in texts: long tokens judged by a random forest.
+"""Credentials in texts: values after a credential's name, and keys that a random forest knows by their characters.
 
-Every long run of key characters in a text is a candidate. What tells a random key
-from a long word, a number or a path is learned, not listed: a random forest sees
-the candidate's length, how often it changes between letters, digits and cases, how
-much of it a dictionary of letter groups covers, whether it looks like part of a
-path, and the words around it. It is trained on labelled findings, a bounded sample
-of them, and removes the false positives of the search.
+Every long run of key characters in a text is a candidate, and so is any shorter or
+punctuated value that is assigned to a credential's name. Values with digits that are
+assigned to such a name are secrets. They also teach a random forest what secrets look
+like: how often they change between letters, digits and cases, how many different
+characters they have, how much of them a dictionary of letter groups covers. The forest
+sees nothing of the context, so it also finds keys without a name beside them, as in
+addresses and log lines. It learns from a bounded sample.
 
 Everything runs as DataFrame expressions and Spark's own forest.
 
 Defined cases: a null or empty text has no candidates; repeated rows give repeated
 findings; when the labelled findings are all of one kind there is nothing to learn,
-and a finding counts as that kind; extra columns are not read.
+and a finding counts as that kind; a value with white space is judged word by word; extra columns are not read.
 """
 
 from __future__ import annotations
@@ -26,13 +27,19 @@ from pyspark.sql import functions as F
 
 from paddock.sources.workspace import cut_lineage
 
-SHORTEST = 16
+SHORTEST = 16  # of a candidate without a credential's name
+SHORTEST_NAMED = 6
 CANDIDATE = r"[A-Za-z0-9_+/\-]{16,}={0,2}"
 CREDENTIAL_NAMES = r"(?i)token|secret|passw|pwd|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer"
+# A credential's name, a sign of assignment and the value, which lies in the last word.
+ASSIGNED = (
+    CREDENTIAL_NAMES.replace("(?i)", "(?i)(?:") + r")(?:ord|ort|d)?(?:[_-]?(?:key|id|value|string))?[_-]?\d{0,3}[\"'`\])]{0,3}"
+    r"\s*(?::=|=>|[=:])\s*[\"'`]?([^\s\"'`]{5,}[^\s\"'`,;.)}\]<>])\S*$"
+)
 CHANGES = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"
 TRAINING_ROWS = 20_000  # labelled findings of each kind, about
 DICTIONARY_GROUPS = 3_000
-FEATURES = ["length", "change_share", "digit_share", "covered_share", "in_path", "named", "assigned", "quoted"]
+FEATURES = ["change_share", "different_share", "separator_share", "covered_share"]  # none of them tells how a value got its label
 
 
 def _picked(key: str, rows: int, wanted: int) -> Column:
@@ -50,37 +57,43 @@ def letter_groups(docs: DataFrame) -> list[str]:
 
 
 def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
-    """``doc_id, word_index, value`` and the features of every candidate."""
+    """``doc_id, word_index, value`` and the features of every candidate, and whether it is ``named`` and has ``digits``."""
     words = F.split(F.coalesce("text", F.lit("")), r"\s+")
-    long_ones = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.length(F.element_at("words", i.cast("int"))) >= SHORTEST)
+
+    def worth_a_look(index: Column) -> Column:
+        own, before = F.element_at("words", index.cast("int")), F.coalesce(F.get("words", index.cast("int") - 2), F.lit(""))
+        return (F.length(own) >= SHORTEST) | ((F.length(own) >= SHORTEST_NAMED) & F.concat(before, own).rlike("[=:]"))
+
     def around(index: Column) -> Column:
         return F.struct(
             index.alias("word_index"),
             *[F.coalesce(F.get("words", index.cast("int") - 1 + step), F.lit("")).alias(name) for name, step in (("before2", -2), ("before", -1), ("own", 0), ("after", 1))],
         )
 
-    found = docs.select("doc_id", words.alias("words")).select("doc_id", F.explode(F.transform(long_ones, around)).alias("c"))
-    found = found.select("doc_id", "c.*").select("*", F.explode(F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0))).alias("value"))
+    found = docs.select("doc_id", words.alias("words")).select("doc_id", F.explode(F.transform(F.filter(F.sequence(F.lit(1), F.size("words")), worth_a_look), around)).alias("c"))
+    found = found.select("doc_id", "c.*")
+    found = found.withColumn("given", F.regexp_extract(F.concat_ws(" ", "before2", "before", "own"), ASSIGNED, 1))
+    runs = F.filter(F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0)), lambda run: ~F.contains("given", run))
+    found = found.select("*", F.explode(F.concat(F.when(F.col("given") != "", F.array("given")).otherwise(F.array()), runs)).alias("value"))
     low = F.lower("value")
     starts = F.sequence(F.lit(1), F.length("value") - 2)
     covered = F.size(F.filter(F.transform(starts, lambda i: F.substring(low, i, F.lit(3))), lambda g: g.isin(dictionary or [""])))
     context = F.concat_ws(" ", "before2", "before", F.replace(F.col("own"), F.col("value"), F.lit("")))
+    assigned = F.col("before").rlike("[=:]$") | F.col("own").rlike(r"^[^=:]{1,40}[=:]\W*\w")
     return found.select(
         "doc_id", "word_index", "value",
-        F.length("value").cast("double").alias("length"),
         (F.regexp_count("value", F.lit(CHANGES)) / F.length("value")).alias("change_share"),
-        (F.regexp_count("value", F.lit("[0-9]")) / F.length("value")).alias("digit_share"),
+        (F.size(F.array_distinct(F.split("value", ""))) / F.least(F.length("value"), F.lit(SHORTEST))).alias("different_share"),
+        (F.regexp_count("value", F.lit(r"[_/\-]")) / F.length("value")).alias("separator_share"),
         (covered / (F.length("value") - 2)).alias("covered_share"),
-        F.col("own").rlike(r"://|[\w-]/[\w-]+/|\.\w{1,4}$").cast("double").alias("in_path"),
-        context.rlike(CREDENTIAL_NAMES).cast("double").alias("named"),
-        (F.col("before").rlike("[=:]$") | F.col("own").rlike(r"^[^=:]{1,40}[=:]\W*\w")).cast("double").alias("assigned"),
-        F.col("own").rlike("[\"'`]").cast("double").alias("quoted"),
+        ((F.col("value") == F.col("given")) | (context.rlike(CREDENTIAL_NAMES) & assigned)).alias("named"),
+        F.col("value").rlike("[0-9]").alias("digits"),
     )
 
 
 def label_assignments(found: DataFrame) -> DataFrame:
     """Labelled findings from context: 1 for a value with digits assigned to a credential's name, else 0."""
-    return found.withColumn("label", F.col("named") * F.col("assigned") * (F.col("digit_share") > 0).cast("double"))
+    return found.withColumn("label", (F.col("named") & F.col("digits")).cast("double"))
 
 
 def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -91,7 +104,9 @@ def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
     kinds = [labelled.where((F.col("label") == kind) & _picked("value", n, TRAINING_ROWS)) for kind, n in sizes.items()]
     sample = cut_lineage(reduce(DataFrame.unionByName, kinds).select("label", *FEATURES).coalesce(8))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, featureSubsetStrategy="onethird", seed=7)
+    # Unnamed secrets are labelled 0. Leaves of many rows keep them among their likes.
+    least = max(1, min(TRAINING_ROWS, *sizes.values()) // 5)
+    forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=least, featureSubsetStrategy="all", seed=7)
     model = forest.fit(assembler.transform(sample))
     return model.transform(assembler.transform(found)).drop("rawPrediction", "prediction", "features").withColumn(
         "probability", vector_to_array("probability")[1]
@@ -100,8 +115,8 @@ def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """``doc_id, word_index, value, probability`` of every secret; ``labelled`` has the columns of :func:`candidates` and ``label``."""
-    found = cut_lineage(candidates(docs, letter_groups(docs)))
-    judged = judge(found, labelled if labelled is not None else label_assignments(found))
+    found = label_assignments(cut_lineage(candidates(docs, letter_groups(docs))))
+    judged = judge(found, labelled if labelled is not None else found).withColumn("probability", F.greatest("probability", "label"))
     return judged.where(F.col("probability") >= threshold).select("doc_id", "word_index", "value", "probability")
 
 

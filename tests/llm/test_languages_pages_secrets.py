@@ -112,6 +112,21 @@ def test_long_variable_names_name_their_values(spark):
     assert sorted((r.doc_id, r.value) for r in found) == [(i, key) for i in range(4)]
 
 
+def test_keys_without_a_name_and_short_passwords_are_found(spark, leaks):
+    docs, planted = leaks
+    rng = random.Random(2)
+    bare = {1001: made_up_key(rng), 1002: made_up_key(rng, 24), 1003: made_up_key(rng, 32)}
+    short = {1004: "hunter2!", 1005: "p@ss,w0rd", 1006: "Tr0ub4dor&3"}
+    texts = [f"tal mir {bare[1001]} san", f"see https://example.org/{bare[1002]} tal", f"12:30 [{bare[1003]}] kel"]
+    texts += [f"password = {short[1004]} san", f'"db_password": "{short[1005]}", tal', f"PASSWD={short[1006]}", "colour = green22 and author: tal1999", "password: string"]
+    more = spark.createDataFrame([(1001 + i, t, "clash") for i, t in enumerate(texts)], docs.schema)
+    found = {(r.doc_id, r.value) for r in find_secrets(docs.unionByName(more)).collect()}
+    assert {(i, v) for i, v in found if i > 1000} >= set(short.items())
+    assert {i for i, _ in found if i > 1000} == {*bare, *short}
+    assert all(any(bare[i] in v for j, v in found if j == i) for i in bare)
+    assert {(i, v) for i, v in found if i < 1000} == set(planted.items())
+
+
 def test_redaction_changes_only_the_secrets(leaks):
     docs, planted = leaks
     before = {r.doc_id: r.text for r in docs.collect()}
