@@ -3,9 +3,11 @@
 Each language has a model of its letters, learned from a bounded sample of labelled
 documents; all models share sorted arrays of packed letter groups, with one column
 of log probabilities per language. A text goes to the language with the lowest
-cross-entropy per letter. It is rejected when even that one is no lower than what
-the model gives documents in other languages; short texts, whose figures vary by
-chance, are allowed more. A text in two known languages is therefore kept.
+cross-entropy per letter. It is rejected when its letters fit the models worse than
+nearly all documents of the languages themselves do; short texts, whose figures vary by
+chance, are allowed more. Each part of a text is held against the language that fits it
+best, so a text in two known languages is kept. Languages with few labelled documents
+have the loosest limit of the others.
 
 Letters are compared in lower case, and every run of other characters counts as
 one gap, so numbers, markup and punctuation say nothing about the language.
@@ -32,6 +34,8 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 2000  # documents, about; half give the counts and half the calibration
 FEW = 40  # all documents of a language with fewer give counts
 CHANCE = 4.0  # standard deviations by which a text may pass the limit by chance, for its length
+USUAL = 0.99  # a limit lies twice as far above the median of a language's own documents as this quantile
+PART = 8  # letters of a text that are held against one language
 BITS = 21  # a code point
 GAP = 1
 
@@ -124,39 +128,48 @@ class LanguageModels:
             out[~found] = shorter + np.where(known[:, None], weights.values[context], 0.0)
         return out
 
-    def entropies(self, text: str | None) -> tuple[int, np.ndarray]:
-        """Number of letters and gaps, and the cross-entropy per letter in each language; 0 letters if there are none."""
+    def entropies(self, text: str | None) -> tuple[int, np.ndarray, float]:
+        """Number of letters and gaps, and the cross-entropy per letter in each language; 0 letters if there are none.
+
+        Last comes by how much the text exceeds the limits, per letter, when each part counts as the language that fits it best.
+        """
         codes = letter_codes(text or "")
         if len(codes) < 2 or not (codes != GAP).any():
-            return 0, np.zeros(len(self.languages))
-        total, keys = np.zeros(len(self.languages)), trigrams(codes)
+            return 0, np.zeros(len(self.languages)), 0.0
+        total, keys, excess = np.zeros(len(self.languages)), trigrams(codes), 0.0
         for at in range(0, len(keys), 1 << 16):
-            total -= self.log_p(keys[at : at + (1 << 16)]).sum(axis=0)
-        return len(keys), total / len(keys)
+            some = keys[at : at + (1 << 16)]
+            starts = np.arange(0, len(some), PART)
+            parts = -np.add.reduceat(self.log_p(some), starts, axis=0)
+            total += parts.sum(axis=0)
+            excess += (parts - np.diff(starts, append=len(some))[:, None] * self.limit).min(axis=1).sum()
+        return len(keys), total / len(keys), excess / len(keys)
 
     def calibrate(self, scored: pd.DataFrame) -> None:
         """Set the limits from documents that gave no counts: ``lang, letters`` and the ``entropies`` in each language."""
-        if scored.empty:
-            return
-        entropies, root = np.stack(scored["entropies"].to_numpy()), np.sqrt(scored["letters"].to_numpy())
-        for i, language in enumerate(self.languages):
-            own = (scored["lang"] == language).to_numpy()
-            if own.any():
-                usual = np.median(entropies[own, i])
-                # Without other languages, letters drawn evenly take their place.
-                other = np.median(entropies[~own, i]) if not own.all() else np.log(len(self.levels[0][0].keys))
-                self.limit[i] = max(usual, other)
-                self.per_letter[i] = 1.4826 * np.median(np.abs(entropies[own, i] - usual) * root[own])
+        # Letters drawn evenly give the limit where no language has documents to spare.
+        pooled, spread = np.log(len(self.levels[0][0].keys)), 0.0
+        if not scored.empty:
+            entropies, root = np.stack(scored["entropies"].to_numpy()), np.sqrt(scored["letters"].to_numpy())
+            for i, language in enumerate(self.languages):
+                own = (scored["lang"] == language).to_numpy()
+                if own.any():
+                    median = np.median(entropies[own, i])
+                    self.limit[i] = 2 * np.quantile(entropies[own, i], USUAL) - median
+                    self.per_letter[i] = 1.4826 * np.median(np.abs(entropies[own, i] - median) * root[own])
+            measured = np.isfinite(self.limit)
+            pooled, spread = self.limit[measured].max(), self.per_letter[measured].max()
+        self.per_letter[np.isinf(self.limit)] = spread
+        self.limit[np.isinf(self.limit)] = pooled
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability among the known ones, and whether the text is accepted as that language."""
-        letters, entropy = self.entropies(text)
+        letters, entropy, excess = self.entropies(text)
         if not letters:
             return UNKNOWN, 0.0, False
         best = int(entropy.argmin())
         score = 1 / np.exp((entropy[best] - entropy) * min(letters, 100)).sum()
-        limit = self.limit[best] + CHANCE * self.per_letter[best] / np.sqrt(letters)
-        return self.languages[best], float(score), bool(entropy[best] <= limit)
+        return self.languages[best], float(score), bool(excess <= CHANCE * self.per_letter[best] / np.sqrt(letters))
 
 
 def _sample(docs: DataFrame, use: Column) -> DataFrame:

@@ -35,6 +35,17 @@ def test_languages_of_held_out_texts(texts):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_language_that_no_label_names_is_rejected(spark):
+    rng = random.Random(5)
+    words = WORDS | {"cc": "talo mirux sanek kelip podar runos vesto lomax".split(), "dd": "oulei aioue euoia iaoue".split()}
+    text = lambda lang, n=60: " ".join(rng.choices(words[lang], k=n))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 150 + ["dd"] * 20)]
+    rows += [(1000 + i, text("cc"), None) for i in range(50)] + [(2000 + i, text("aa") + " " + text("bb"), None) for i in range(50)] + [(3000 + i, text("dd"), None) for i in range(50)]
+    got = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), use=F.lit(True))
+    accepted = {r.kind: r.n for r in got.groupBy(F.floor(F.col("doc_id") / 1000).alias("kind")).agg(F.count_if("accepted").alias("n")).collect()}
+    assert accepted == {0: 320, 1: 0, 2: 50, 3: 50}
+
+
 def test_languages_without_any_labelled_row(texts):
     assert {r.lang_pred for r in identify_languages(texts, use=F.lit(False)).collect()} == {"und"}
 
