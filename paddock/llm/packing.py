@@ -4,9 +4,11 @@ Documents are dealt evenly over the tasks. Each task keeps one queue per source
 and fills its windows by deficit round-robin: every round credits each waiting
 source with its share of a packet, and a source sends packets of its next
 document while its credit covers them. Credit that is left when a window is full
-is carried to later windows. When a task ends, its unfinished window and its
-credits go on to a second pass, where the remainders of many tasks are packed in
-the same way. What is then left of a window is cut into
+is carried to later windows. A task stops filling when sources run short of their
+shares. What it then has too much of goes on to a second pass in pieces, which are
+dealt to groups of bounded size; there they meet the surplus of the other tasks, and
+each group is packed in its own proportions, so that no source is left over alone.
+What is then left of a window is cut into
 sequences whose lengths are powers of two, so no sequence needs padding.
 
 Defined cases: a null text counts as empty and is only its end token; a null
@@ -32,7 +34,8 @@ from paddock.sources.workspace import cut_lineage
 
 MAX_QUEUES = 256
 PACKET = 256
-TASKS_TOGETHER = 64
+GROUP_TOKENS = 1 << 21  # about, in each group of the second pass
+SHORT = 1 / 16  # of a window may be missing from sources that have run short
 MIXED_WINDOWS = 512  # windows' worth of tokens that wait in the queues before they are filled
 OTHERS = "\0others"
 SECOND_PASS = 1 << 61  # first sequence id of the second pass
@@ -52,11 +55,13 @@ class WindowFiller:
         self.shares, self.window, self.sequence = shares, window, first_sequence
         self.queues: dict[str, deque] = defaultdict(deque)
         self.credit: dict[str, float] = defaultdict(float)
+        self.held: dict[str, int] = defaultdict(int)  # tokens waiting in each queue
         self.waiting = 0
         self.rows: list[tuple] = []
 
     def add(self, queue: str, entry: list) -> None:
         self.queues[queue].append(entry)
+        self.held[queue] += len(entry[2]) // 4
         self.waiting += len(entry[2]) // 4
 
     def _send(self, queue: str, most: int, offset: int) -> int:
@@ -68,6 +73,7 @@ class WindowFiller:
             self.queues[queue].popleft()
         else:
             entry[1], entry[2] = start + length, memoryview(ids)[4 * length :]
+        self.held[queue] -= length
         self.waiting -= length
         return length
 
@@ -91,11 +97,29 @@ class WindowFiller:
         self.sequence += 1
 
     def fill_windows(self) -> None:
+        """Fill windows while the sources hold their shares of one."""
         while self.waiting >= self.window:
+            missing = sum(max(0.0, share * self.window - self.held[q]) for q, share in self.shares.items())
+            if missing > SHORT * self.window:
+                break
             self.fill(self.window)
 
+    def surplus(self) -> list[tuple]:
+        """Take all that waits, as ``(doc_id, start, ids, doc_tokens, source, queue)`` of a window's length at most."""
+        size, out = 4 * self.window, []
+        for queue, entries in self.queues.items():
+            for doc_id, start, ids, doc_tokens, source in entries:
+                out += [(doc_id, start + at // 4, bytes(ids[at : at + size]), doc_tokens, source, queue) for at in range(0, len(ids), size)]
+            entries.clear()
+        self.held.clear()
+        self.waiting = 0
+        return out
+
     def fill_rest(self) -> None:
-        """Cut what is left into sequences of 1024, 512, 256 ... tokens, each length at most once."""
+        """Pack all that waits in its own proportions; the last sequences have 1024, 512, 256 ... tokens, each length at most once."""
+        self.shares = {q: n / max(1, self.waiting) for q, n in self.held.items()}
+        while self.waiting >= self.window:
+            self.fill(self.window)
         while self.waiting:
             self.fill(1 << (self.waiting.bit_length() - 1))
 
@@ -121,6 +145,7 @@ def pack_documents(
 
     ``shares`` is the target mixture by source; by default the corpus's own. ``window`` is a power of two.
     """
+    in_bytes = not shares
     shares = dict(shares or source_shares(docs))
     tasks = tasks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc_id = dict(docs.dtypes)["doc_id"]
@@ -133,35 +158,47 @@ def pack_documents(
     def pack(batches: Iterator[Columns]) -> Iterator[Columns]:
         task, tokenizer = TaskContext.get().partitionId(), tokenizer_for(tokenizer_path)
         filler = WindowFiller(shares, window, task << 32)
+        tokens, size = defaultdict(int), defaultdict(int)
+
+        def fill_windows() -> None:
+            if in_bytes:  # the documents so far tell how many tokens a source's bytes make
+                made = {q: share * (tokens[q] / size[q] if size[q] else 0.25) for q, share in shares.items()}
+                filler.shares = {q: n / (sum(made.values()) or 1) for q, n in made.items()}
+            filler.fill_windows()
+
         for batch in batches:
             for i, text, source in zip(batch["doc_id"], batch["text"], batch["source"]):
                 ids = tokenizer.encode(text or "") + end
-                filler.add(source if source in shares else OTHERS, [i, 0, ids, len(ids) // 4, source])
+                queue = source if source in shares else OTHERS
+                tokens[queue] += len(ids) // 4
+                size[queue] += len((text or "").encode()) + 1
+                filler.add(queue, [i, 0, ids, len(ids) // 4, source])
                 if filler.waiting >= MIXED_WINDOWS * window:
-                    filler.fill_windows()
+                    fill_windows()
                     yield filler.taken()
-        filler.fill_windows()
+                    if filler.waiting >= MIXED_WINDOWS * window // 2:
+                        yield from handed_on(filler)
+        fill_windows()
         yield filler.taken()
-        rest = [(*e, q) for q, entries in filler.queues.items() for e in entries]
-        yield {
-            "doc_id": [r[0] for r in rest], "start": [r[1] for r in rest], "ids": [bytes(r[2]) for r in rest],
-            "doc_tokens": [r[3] for r in rest], "source": [r[4] for r in rest], "queue": [r[5] for r in rest],
-            "credit": [filler.credit[r[5]] for r in rest], "task": [task] * len(rest),
-        }
+        yield from handed_on(filler)
+
+    def handed_on(filler: WindowFiller) -> Iterator[Columns]:
+        rest = filler.surplus()
+        for at in range(0, len(rest), 1000):
+            yield {name: [r[i] for r in rest[at : at + 1000]] for i, name in enumerate(("doc_id", "start", "ids", "doc_tokens", "source", "queue"))}
 
     def pack_rest(rows: Columns) -> Columns:
-        filler = WindowFiller(shares, window, SECOND_PASS + (rows["task"][0] // TASKS_TOGETHER << 32))
-        credits = {(t, q): c for t, q, c in zip(rows["task"], rows["queue"], rows["credit"])}
-        for (_, queue), credit in credits.items():
-            filler.credit[queue] += credit
+        filler = WindowFiller(shares, window, SECOND_PASS + (rows["group"][0] << 32))
         for queue, *entry in zip(rows["queue"], *(rows[c] for c in ("doc_id", "start", "ids", "doc_tokens", "source"))):
             filler.add(queue, entry)
-        filler.fill_windows()
         filler.fill_rest()
         return filler.taken()
 
     dealt = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     dealt = dealt.repartition(tasks, F.monotonically_increasing_id())
-    packed = cut_lineage(map_columns(dealt, pack, f"{pieces}, task int, ids binary, queue string, credit double"))
-    rest = map_group(packed.where("ids is not null").groupBy(F.floor(F.col("task") / TASKS_TOGETHER)), pack_rest, pieces)
+    packed = cut_lineage(map_columns(dealt, pack, f"{pieces}, ids binary, queue string"))
+    surplus = packed.where("ids is not null")
+    tokens = surplus.agg(F.sum(F.octet_length("ids") / 4)).first()[0] or 0
+    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(int(tokens // GROUP_TOKENS) + 1))
+    rest = map_group(surplus.withColumn("group", group).groupBy("group"), pack_rest, pieces)
     return packed.where("ids is null").select(PIECES).unionByName(rest)

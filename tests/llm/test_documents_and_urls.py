@@ -147,6 +147,17 @@ def test_windows_follow_the_mixture(spark):
     assert max(abs(b - whole) for b in full[:-3]) < 0.15
 
 
+def test_every_window_follows_the_mixture_beside_long_documents(spark):
+    rows = [(i, "the cat sat on the mat " * random.Random(i).randint(5, 60), "a" if i % 4 else "b") for i in range(1600)]
+    rows += [(5000, "the cat sat on the mat " * 12_000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), tasks=4)
+    b = F.sum(F.when(F.col("source") == "b", F.col("length")).otherwise(0)) / F.sum("length")
+    whole = pieces.agg(b).first()[0]
+    full = [r.b for r in pieces.groupBy("sequence_id").agg(b.alias("b"), F.sum("length").alias("n")).where("n = 2048").collect()]
+    assert len(full) > 100 and max(abs(b - whole) for b in full) < 0.25
+
+
 def test_encoding_and_decoding_equal_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
