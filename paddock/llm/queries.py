@@ -13,6 +13,7 @@ from paddock.llm.exact_search import top_k, whole_vectors
 from paddock.llm.hash_ring import shard_documents
 from paddock.llm.language_id import identify_languages
 from paddock.llm.main_text import extract_main_text
+from paddock.llm.merkle_manifest import row_digest, verify_rows
 from paddock.llm.near_duplicates import near_duplicate_groups
 from paddock.llm.packing import pack_documents
 from paddock.llm.secret_scan import find_secrets
@@ -76,3 +77,11 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return apply_url_rules(_table(spark, root, "pages"), URL_RULES)
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proofs of all documents, checked against texts that lost their line breaks for every other checksum of an id."""
+    docs = _table(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return verify_rows(docs, "source", row_digest([*fields, F.col("text")]), row_digest([*fields, altered]))
