@@ -12,6 +12,7 @@ from paddock.llm.exact_dedup import exact_duplicates
 from paddock.llm.exact_search import top_k, whole_vectors
 from paddock.llm.hash_ring import shard_documents
 from paddock.llm.language_id import identify_languages
+from paddock.llm.lexical_search import search
 from paddock.llm.main_text import extract_main_text
 from paddock.llm.merkle_manifest import row_digest, verify_rows
 from paddock.llm.near_duplicates import near_duplicate_groups
@@ -85,3 +86,8 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
     altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return verify_rows(docs, "source", row_digest([*fields, F.col("text")]), row_digest([*fields, altered]))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that are closest to each benchmark item by its words."""
+    return search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
