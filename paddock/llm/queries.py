@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.byte_pair import encode_and_decode
@@ -17,6 +17,7 @@ from paddock.llm.main_text import extract_main_text
 from paddock.llm.merkle_manifest import row_digest, verify_rows
 from paddock.llm.near_duplicates import near_duplicate_groups
 from paddock.llm.packing import pack_documents
+from paddock.llm.quality_votes import score_quality
 from paddock.llm.secret_scan import find_secrets
 from paddock.llm.url_rules import Rule, apply_url_rules
 
@@ -30,6 +31,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """A third of all documents, picked by checksum, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -48,11 +54,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions for all documents from models that never saw a third of them, picked by checksum."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = _table(spark, root, "documents")
-    judged = identify_languages(docs, use=~held_out)
-    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+    """Predictions for all documents from models that never saw a third of them."""
+    judged = identify_languages(_table(spark, root, "documents"), use=~_held_out())
+    return judged.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +95,9 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that are closest to each benchmark item by its words."""
     return search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents from labels of two thirds of them."""
+    scored = score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), use=~_held_out())
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
