@@ -54,13 +54,12 @@ def global_row_number(
     if split_ties:
         work = work.withColumn("__tie", F.monotonically_increasing_id())
         order = list(order) + [F.col("__tie").asc()]
-    if group:
-        out = global_running_sum(work.withColumn("__one", F.lit(1)), order, "__one", name, num_partitions, group)
-        return out.withColumn(name, F.col(name).cast("bigint")).drop("__one", "__tie")
-    keys = [_as_column(c) for c in order]
+    keys = [F.col(g) for g in group] + [_as_column(c) for c in order]
     ranged = work.repartitionByRange(num_partitions or default_partitions(df), *keys).sortWithinPartitions(*keys)
     placed = cut_lineage(ranged.withColumn("__at", F.monotonically_increasing_id()))
     part = F.shiftright("__at", _LOCAL_BITS)
+    if group:
+        return _number_in_groups(placed.withColumn("__range", part), name, group).drop("__at", "__tie", "__range")
     sizes = placed.groupBy(part.alias("__part")).count()
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     offsets = sizes.select("__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
@@ -69,6 +68,22 @@ def global_row_number(
     return out.withColumn(name, F.col("__offset") + local).drop("__at", "__tie", "__part", "__offset")
 
 
+def _number_in_groups(placed: DataFrame, name: str, group: Sequence[str]) -> DataFrame:
+    """Number the rows of each group in the order of ``__at``; a group may reach over many ranges.
+
+    Only one row per group and range is summed up and joined back, on both, so that no task gets a whole group.
+    """
+    keys = [F.col(g).alias(f"__g{i}") for i, g in enumerate(group)]
+    counts = placed.groupBy(F.col("__range").alias("__of_range"), *keys).agg(F.count("*").alias("__c"), F.min("__at").alias("__first"))
+    names = [f"__g{i}" for i in range(len(group))]
+    before = Window.partitionBy(*names).orderBy("__of_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__of_range", *names, (F.coalesce(F.sum("__c").over(before), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    same = F.col("__range") == F.col("__of_range")
+    for g, n in zip(group, names):
+        same &= F.col(g).eqNullSafe(F.col(n))
+    return placed.join(starts, same).withColumn(name, F.col("__at") + F.col("__shift")).drop("__of_range", "__shift", *names)
+
+
 def ranked_report(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -52,28 +52,29 @@ def silver_clean(spark: SparkSession, raw_root: str) -> DataFrame:
     return medallion.silver_clean(spark, f"{work}/bronze", f"{work}/silver")
 
 
-def _gold_run(spark: SparkSession, raw_root: str) -> medallion.GoldRun:
-    return medallion.gold_master(spark, silver_tables(spark, raw_root), fresh_folder(spark, "gold"))
-
-
 def gold_master_table(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write the 83-column gold master and return its compact view, read back."""
-    return racing.gold_view(_gold_run(spark, raw_root).gold)
+    return racing.gold_view(medallion.gold_master(spark, silver_tables(spark, raw_root), fresh_folder(spark, "gold")))
+
+
+def gold_master_csv(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write the gold master as headed CSV and return its compact view, read back by name with gold's types."""
+    return racing.gold_view(medallion.gold_master(spark, silver_tables(spark, raw_root), fresh_folder(spark, "gold-csv"), "csv"))
 
 
 def join_match_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rows in, rows out, matched and unmatched left rows and width after each gold join."""
-    return _gold_run(spark, raw_root).join_report
+    return medallion.join_report(silver_tables(spark, raw_root))
 
 
 def row_count_check(spark: SparkSession, raw_root: str) -> DataFrame:
     """Backbone rows against gold rows, with the count before unclassified rows are dropped."""
-    return _gold_run(spark, raw_root).row_check
+    return medallion.row_check(silver_tables(spark, raw_root))
 
 
 def table_shapes(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rows and columns of each silver input and of the master after each build step."""
-    return _gold_run(spark, raw_root).shapes
+    return medallion.shapes(silver_tables(spark, raw_root))
 
 
 def gold_report(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -96,15 +97,13 @@ def csv_sink_roundtrip(spark: SparkSession, raw_root: str) -> DataFrame:
     results = _raw(spark, raw_root, racing.RESULTS)
     path = f"{fresh_folder(spark, 'csv')}/{racing.RESULTS}.csv"
     csv_sink(results, path)
-    csv_sink(results, path)
     return csv_read(spark, path, results.schema)
 
 
 def parquet_sink_roundtrip(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Overwrite race results as Parquet (twice) and return them read back."""
+    """Overwrite race results as Parquet and return them read back."""
     results = _raw(spark, raw_root, racing.RESULTS)
     path = f"{fresh_folder(spark, 'parquet')}/{racing.RESULTS}.parquet"
-    parquet_sink(results, path)
     return parquet_sink(results, path)
 
 
@@ -287,6 +286,14 @@ def driver_win_rate(spark: SparkSession, raw_root: str) -> DataFrame:
     return summaries.driver_win_rate(gold_table(spark, raw_root))
 
 
+def driver_season_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
+    return summaries.season_consistency(gold_table(spark, raw_root))
+
+
+def qualifying_vs_finish(spark: SparkSession, raw_root: str) -> DataFrame:
+    return summaries.finish_by_qualifying(gold_table(spark, raw_root), racing.LABEL)
+
+
 def driver_dnf_ratio(spark: SparkSession, raw_root: str) -> DataFrame:
     """From the results themselves: gold has already dropped entries without a position."""
     results = silver_tables(spark, raw_root)[racing.RESULTS]

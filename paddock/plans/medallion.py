@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from paddock.functions.columns import numeric_columns
 from paddock.operators import quality, stats, summaries
 from paddock.operators.ranking import ranked_report
 from paddock.plans import racing
-from paddock.sources.layers import layer_manifest, read_layer_table, table_path, write_layer_table
+from paddock.sources.layers import layer_manifest, read_layer_table, write_layer_table
 
 
 def read_tables(spark: SparkSession, root: str, names: Sequence[str] = racing.TABLES) -> dict[str, DataFrame]:
@@ -49,87 +48,57 @@ def silver_clean(spark: SparkSession, bronze_root: str, silver_root: str, names:
     return layer_manifest(spark, silver_root, list(names))
 
 
-@dataclass
-class GoldRun:
-    """What a gold build wrote and counted."""
-
-    gold: DataFrame
-    join_report: DataFrame
-    row_check: DataFrame
-    shapes: DataFrame
-
-
-def _join_report(spark: SparkSession, build: racing.GoldBuild) -> DataFrame:
-    counts = build.counts
-    left = counts.base.get["rows"]
-    rows = []
-    for i, (step, obs, width) in enumerate(counts.steps, start=1):
-        out = obs.get["rows"]
-        unmatched = obs.get["unmatched"]
-        rows.append((i, step.name, left, out, left - unmatched, unmatched, out - left, width))
-        left = out
-    return spark.createDataFrame(
-        rows,
-        "step bigint, join_name string, left_rows bigint, output_rows bigint, matched_rows bigint, "
-        "unmatched_rows bigint, extra_rows bigint, columns_after bigint",
+def join_report(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows in, rows out, matched and unmatched left rows and width after each gold join."""
+    widths = racing.step_widths(silver)
+    entries, before = [], F.col("base")
+    for i, step in enumerate(racing.GOLD_STEPS, start=1):
+        after, matched = F.col(f"rows_{i}"), F.col(f"matched_{i}")
+        cells = {
+            "step": F.lit(i), "join_name": F.lit(step.name), "left_rows": before, "output_rows": after, "matched_rows": matched,
+            "unmatched_rows": before - matched, "extra_rows": after - before, "columns_after": F.lit(widths[i]),
+        }
+        entries.append(F.struct(*[(c if n == "join_name" else c.cast("bigint")).alias(n) for n, c in cells.items()]))
+        before = after
+    return racing.join_counts(silver).select(F.inline(F.array(*entries)))
+
+
+def row_check(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Backbone rows against gold rows, with the count before unclassified rows are dropped."""
+    last = f"rows_{len(racing.GOLD_STEPS)}"
+    return racing.join_counts(silver).select(
+        F.col("base").alias("expected_rows"), F.col(last).alias("rows_before_drop"), F.col("gold").alias("actual_rows"), (F.col("base") == F.col("gold")).alias("ok")
     )
 
 
-def _row_check(spark: SparkSession, build: racing.GoldBuild) -> DataFrame:
-    counts = build.counts
-    expected = counts.base.get["rows"]
-    before = counts.before_drop.get["rows"]
-    actual = counts.gold.get["rows"]
-    ok = expected == actual
-    if not ok:
-        warnings.warn(
-            f"gold row count {actual} differs from the backbone's {expected} "
-            f"({before} rows before dropping unclassified results): a join may have multiplied rows",
-            stacklevel=2,
-        )
-    return spark.createDataFrame(
-        [(expected, before, actual, ok)], "expected_rows bigint, rows_before_drop bigint, actual_rows bigint, ok boolean"
-    )
-
-
-def _shapes(spark: SparkSession, silver: Mapping[str, DataFrame], build: racing.GoldBuild) -> DataFrame:
-    inputs = [quality.table_shape(silver[name], name) for name in racing.TABLES]
-    counts = build.counts
-    staged = [("base", counts.base.get["rows"], build.widths[0])]
-    for (step, obs, width) in counts.steps:
-        staged.append((f"after_{step.name}", obs.get["rows"], width))
-    staged.append(("gold", counts.gold.get["rows"], build.widths[-1]))
-    built = spark.createDataFrame(staged, "stage string, row_count bigint, column_count bigint")
-    table = inputs[0]
-    for part in inputs[1:]:
-        table = table.unionByName(part)
-    table = table.unionByName(built)
-    order = F.create_map(
-        *[x for i, name in enumerate(list(racing.TABLES) + [s for s, _, _ in staged]) for x in (F.lit(name), F.lit(i + 1))]
-    )
+def shapes(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and columns of each silver table and of the master after each build step."""
+    widths = racing.step_widths(silver)
+    steps = ["base", *[f"rows_{i}" for i in range(1, len(racing.GOLD_STEPS) + 1)], "gold"]
+    names = ["base", *[f"after_{step.name}" for step in racing.GOLD_STEPS], "gold"]
+    built = [
+        F.struct(F.lit(n).alias("stage"), F.col(c).alias("row_count"), F.lit(w).cast("bigint").alias("column_count")) for n, c, w in zip(names, steps, widths)
+    ]
+    table = racing.join_counts(silver).select(F.inline(F.array(*built)))
+    for name in racing.TABLES:
+        table = table.unionByName(quality.table_shape(silver[name], name))
+    order = F.create_map(*[x for i, name in enumerate([*racing.TABLES, *names], start=1) for x in (F.lit(name), F.lit(i))])
     return table.select(order[F.col("stage")].cast("bigint").alias("stage_order"), "stage", "row_count", "column_count")
 
 
-def gold_master(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str) -> GoldRun:
-    """Build gold from silver tables, overwrite ``master_table`` in ``gold_root`` and report the build.
+def gold_master(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str, fmt: str = "parquet") -> DataFrame:
+    """Build gold from silver tables, overwrite ``master_table`` in ``gold_root`` and return it as read back.
 
-    One write computes the table and, through observations, the rows in and
-    out of every join; the explosion check compares backbone rows with gold
-    rows and only warns.
+    A row count that differs from the backbone's is only warned about; :func:`join_report` tells which join did it.
     """
-    build = racing.build_gold(silver, observe=True)
-    path = table_path(gold_root, racing.MASTER)
-    build.gold.write.mode("overwrite").parquet(path)
-    gold = spark.read.parquet(path)
-    return GoldRun(
-        gold=gold,
-        join_report=_join_report(spark, build),
-        row_check=_row_check(spark, build),
-        shapes=_shapes(spark, silver, build),
-    )
+    gold = write_layer_table(racing.build_gold(silver).gold, gold_root, racing.MASTER, fmt)
+    expected, actual = silver[racing.RESULTS].count(), gold.count()
+    if expected != actual:
+        warnings.warn(f"gold has {actual} rows, the race results {expected}: joins or unclassified results changed the count", stacklevel=2)
+    return gold
 
 
-def gold_layer(spark: SparkSession, silver_root: str, gold_root: str) -> GoldRun:
+def gold_layer(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
     """:func:`gold_master` reading its inputs from a silver layer."""
     return gold_master(spark, read_tables(spark, silver_root), gold_root)
 
@@ -150,20 +119,20 @@ def target_correlation(gold: DataFrame, target: str = racing.LABEL, ascending: b
     return ranked_report(corr, [key, F.col("column_name").asc()], "corr_rank")
 
 
-def mutual_information(gold: DataFrame, row_id: str | None = None) -> DataFrame:
+def mutual_information(gold: DataFrame) -> DataFrame:
     """Mutual information of each zero-filled numeric feature with the podium label, highest first."""
     wide = racing.with_delta(gold)
-    features = [c for c in numeric_columns(wide) if c not in (racing.LABEL, row_id)]
-    mi = stats.mutual_information(wide, features, racing.LABEL, k=3, row_id=row_id)
+    features = [c for c in numeric_columns(wide) if c != racing.LABEL]
+    mi = stats.mutual_information(wide, features, racing.LABEL, k=3)
     return ranked_report(mi, [F.col("mi").desc(), F.col("feature").asc()], "mi_rank")
 
 
-def feature_ranking(gold: DataFrame, row_id: str | None = None) -> DataFrame:
+def feature_ranking(gold: DataFrame) -> DataFrame:
     """Per feature: label correlation (before any fill) and mutual information, ranked by the latter."""
     wide = racing.with_delta(gold)
-    features = [c for c in numeric_columns(wide) if c not in (racing.LABEL, row_id)]
+    features = [c for c in numeric_columns(wide) if c != racing.LABEL]
     corr = stats.correlation_with(wide, features, racing.LABEL).withColumnRenamed("column_name", "feature")
-    mi = stats.mutual_information(wide, features, racing.LABEL, k=3, row_id=row_id)
+    mi = stats.mutual_information(wide, features, racing.LABEL, k=3)
     joined = corr.join(mi, "feature").select(
         "feature", F.col("corr").alias("corr_with_label"), F.col("mi").alias("mutual_information")
     )
@@ -171,7 +140,7 @@ def feature_ranking(gold: DataFrame, row_id: str | None = None) -> DataFrame:
     return ranked.select("feature", "corr_with_label", "mutual_information", "rank_by_mi")
 
 
-def report_builders(row_id: str | None = None) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def report_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The gold report, in the order a reader goes through it: health checks, summaries, rankings."""
     keys = list(racing.NATURAL_KEYS[racing.RESULTS])
     return {
@@ -191,25 +160,21 @@ def report_builders(row_id: str | None = None) -> dict[str, Callable[[DataFrame]
         "correlation_matrix": lambda g: stats.correlation_matrix(racing.with_delta(g), numeric_features(g)),
         "target_correlation": target_correlation,
         "position_correlation": lambda g: target_correlation(g, "position", ascending=True),
-        "feature_ranking": lambda g: feature_ranking(g, row_id),
+        "feature_ranking": feature_ranking,
     }
 
 
 def gold_report(spark: SparkSession, gold_root: str, report_root: str) -> DataFrame:
     """Compute every report over the written gold table and store each as a Parquet table.
 
-    Gold is read from its layer (a file scan, so row ids assigned to it are
-    stable) and cached for the duration of the report. Returns
-    ``report_order, report_name, row_count`` read back from the report layer.
+    Gold is read from its layer, whichever format it has there, and cached for the duration of the report.
+    Returns ``report_order, report_name, row_count`` read back from the report layer.
     """
-    gold = spark.read.parquet(table_path(gold_root, racing.MASTER))
-    gold = gold.withColumn("__row_id", F.monotonically_increasing_id()).cache()
+    gold = read_layer_table(spark, gold_root, racing.MASTER).cache()
     try:
         names = []
-        for name, build in report_builders(row_id="__row_id").items():
-            source = gold.drop("__row_id") if name != "feature_ranking" else gold
-            table = build(source)
-            write_layer_table(table, report_root, name)
+        for name, build in report_builders().items():
+            write_layer_table(build(gold), report_root, name)
             names.append(name)
     finally:
         gold.unpersist()
@@ -237,4 +202,4 @@ def full_refresh(spark: SparkSession, raw_root: str, work_root: str) -> DataFram
     silver_clean(spark, bronze_root, silver_root).collect()
     gold_layer(spark, silver_root, gold_root)
     gold_report(spark, gold_root, report_root).collect()
-    return racing.gold_view(spark.read.parquet(table_path(gold_root, racing.MASTER)))
+    return racing.gold_view(read_layer_table(spark, gold_root, racing.MASTER))

@@ -247,6 +247,38 @@ def build_gold(
     return GoldBuild(joined=master, gold=gold, widths=widths, counts=counts)
 
 
+def join_counts(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """One row that counts the gold build without doing it.
+
+    ``base`` are the results, ``matched_i`` and ``rows_i`` the rows that find a match in the i-th join and
+    those that leave it, ``gold`` the rows left without unclassified results. All join keys are columns of the
+    results, so it is enough to know how often each key occurs on the right side: a result that meets keys of 2 and
+    3 rows becomes 6. Only key columns are read, and no row is multiplied.
+    """
+    keys = sorted({"race_id" if c == "race_round" else c for step in GOLD_STEPS for c in step.left_on})
+    rows = silver[RESULTS].select(*keys, F.col("position").isNotNull().alias("__classified"))
+    so_far, sums = F.lit(1), [F.count("*").alias("base")]
+    for i, step in enumerate(GOLD_STEPS, start=1):
+        names = [f"__k{i}_{j}" for j in range(len(step.right_on))]
+        of_key = silver[step.table].groupBy(*[F.col(c).alias(n) for c, n in zip(step.right_on, names)]).agg(F.count("*").alias(f"__n{i}"))
+        same = F.lit(True)
+        for left, name in zip(step.left_on, names):
+            same &= F.col("race_id" if left == "race_round" else left).eqNullSafe(F.col(name))
+        rows = rows.join(of_key, same, "left").drop(*names)
+        found = F.col(f"__n{i}")
+        sums.append(F.sum(F.when(found.isNotNull(), so_far).otherwise(0)).alias(f"matched_{i}"))
+        so_far = so_far * F.coalesce(found, F.lit(1))
+        sums.append(F.sum(so_far).alias(f"rows_{i}"))
+    sums.append(F.sum(F.when(F.col("__classified"), so_far).otherwise(0)).alias("gold"))
+    counts = rows.agg(*sums)
+    return counts.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
+
+
+def step_widths(silver: Mapping[str, DataFrame]) -> list[int]:
+    """Columns of the results, after each join, and of gold."""
+    return build_gold(silver, broadcast_max_bytes=None).widths
+
+
 def gold_view(gold: DataFrame) -> DataFrame:
     """The returned columns of gold, in gold order."""
     return gold.select(*GOLD_VIEW_COLUMNS)

@@ -401,12 +401,25 @@ def _left_keys(step: racing.JoinStep) -> list[str]:
 JOIN_MATCH_REPORT_SQL = _match_report_sql()
 
 
+DRIVER_SEASON_CONSISTENCY_SQL = with_gold(
+    "SELECT driver_name, season, count(*) AS races, avg(position) AS avg_finish, stddev_samp(position) AS finish_deviation, "
+    "min(position) AS best_finish, max(position) AS worst_finish FROM gold GROUP BY driver_name, season"
+)
+QUALIFYING_VS_FINISH_SQL = with_gold(
+    "SELECT qualifying_position, count(*) AS entries, avg(position) AS avg_finish, "
+    "avg(CASE WHEN position = 1 THEN 1.0 ELSE 0.0 END) AS win_rate, avg(is_podium) AS podium_rate, "
+    "avg(CASE WHEN position < qualifying_position THEN 1.0 ELSE 0.0 END) AS gained_rate "
+    "FROM gold WHERE qualifying_position IS NOT NULL GROUP BY qualifying_position"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for the jobs whose result SQL can state exactly."""
     return {
         "bronze_ingest": LAYER_MANIFEST_SQL,
         "silver_clean": LAYER_MANIFEST_SQL,
         "gold_master_table": GOLD_VIEW_SQL,
+        "gold_master_csv": GOLD_VIEW_SQL,
         "full_refresh": GOLD_VIEW_SQL,
         "streaming_gold_master": GOLD_VIEW_SQL,
         "layer_table_read": "SELECT * FROM circuits_metadata",
@@ -442,6 +455,8 @@ def oracle_queries() -> dict[str, str]:
         "class_counts": CLASS_COUNTS_SQL,
         "class_percentages": CLASS_PERCENTAGES_SQL,
         "streaming_class_counts": STREAMING_CLASS_COUNTS_SQL,
+        "driver_season_consistency": DRIVER_SEASON_CONSISTENCY_SQL,
+        "qualifying_vs_finish": QUALIFYING_VS_FINISH_SQL,
         "driver_win_rate": DRIVER_WIN_RATE_SQL,
         "driver_dnf_ratio": DRIVER_DNF_RATIO_SQL,
         "fill_sentinel": FILL_SENTINEL_SQL,

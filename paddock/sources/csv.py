@@ -31,6 +31,8 @@ _NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+FILE_ROWS = 500_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -49,9 +51,11 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
     Leading and trailing spaces are kept, embedded quotes, commas and line
     breaks are quoted, nulls are written as empty fields and empty strings as
-    ``""``, so that :func:`csv_read` with the same schema gives the rows back.
+    ``""``, so that :func:`csv_read` with the same schema gives the rows back. Text with
+    line breaks keeps a file from being split on reading, so no file gets more than
+    ``FILE_ROWS`` rows.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 # On reading, an unquoted empty field is reported as this marker and read as null, so that

@@ -1,13 +1,17 @@
 """Layer tables: one dataset folder per table name under a layer root.
 
 A table ``name`` lives at ``<root>/<name>.parquet`` or, as a fallback format,
-``<root>/<name>.csv``. Readers prefer Parquet and fall back to headed CSV only
-when the Parquet path does not exist; any other read error is raised.
+``<root>/<name>.csv``. A table that was written as CSV also has a small
+description, ``<root>/<name>.table``, with its current format and column types:
+whichever format was written last is the one that is read, and a CSV table comes
+back with the types that it had. Without a description, readers prefer Parquet and
+fall back to headed CSV only when the Parquet path does not exist; any other read
+error is raised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +35,33 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND"
 
 
+def _description(spark: SparkSession, root: str, name: str) -> tuple[str, T.StructType] | None:
+    """Format and columns of the last write, for tables that have been written as CSV."""
+    try:
+        row = spark.read.schema("format string, columns string").parquet(f"{root.rstrip('/')}/{name}.table").first()
+    except AnalysisException as err:
+        if not _is_missing_path(err):
+            raise
+        return None
+    return row["format"], T.StructType.fromJson(json.loads(row["columns"]))
+
+
+def _describe(df: DataFrame, root: str, name: str, fmt: str) -> None:
+    row = df.sparkSession.createDataFrame([(fmt, df.schema.json())], "format string, columns string")
+    row.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}.table")
+
+
 def read_layer_table(
     spark: SparkSession, root: str, name: str, csv_schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read layer table ``name``: Parquet when present, else headed CSV.
+    """Read layer table ``name``: as it was written last, else Parquet when present, else headed CSV.
 
-    The CSV is read with ``csv_schema`` when given, otherwise with inferred
-    types. A name with neither file is an error, never an empty table.
+    The CSV is read with ``csv_schema`` when given, else with the types it was written with, else with
+    inferred ones. A name with neither file is an error, never an empty table.
     """
+    known = _description(spark, root, name)
+    if known and known[0] == "csv":
+        return csv_scan(spark, table_path(root, name, "csv"), csv_schema or known[1])
     try:
         return spark.read.parquet(table_path(root, name, "parquet"))
     except AnalysisException as err:
@@ -56,9 +79,13 @@ def write_layer_table(df: DataFrame, root: str, name: str, fmt: str = "parquet")
     """Overwrite layer table ``name`` in ``fmt`` and return it as read back."""
     path = table_path(root, name, fmt)
     if fmt == "parquet":
-        return parquet_sink(df, path)
-    csv_sink(df, path)
-    return csv_scan(df.sparkSession, path, df.schema)
+        parquet_sink(df, path)
+        if _description(df.sparkSession, root, name):
+            _describe(df, root, name, fmt)
+    else:
+        csv_sink(df, path)
+        _describe(df, root, name, fmt)
+    return read_layer_table(df.sparkSession, root, name)
 
 
 def layer_manifest(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
@@ -77,9 +104,3 @@ def layer_manifest(spark: SparkSession, root: str, names: list[str]) -> DataFram
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def write_layer(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> None:
-    """Overwrite one layer table per entry of ``tables``."""
-    for name, df in tables.items():
-        write_layer_table(df, root, name, fmt)

@@ -12,6 +12,7 @@ JOBS = {
     "bronze_ingest": jobs.bronze_ingest,
     "silver_clean": jobs.silver_clean,
     "gold_master_table": jobs.gold_master_table,
+    "gold_master_csv": jobs.gold_master_csv,
     "full_refresh": jobs.full_refresh,
     "streaming_gold_master": jobs.streaming_gold_master,
     "csv_sink": jobs.csv_sink_roundtrip,
@@ -45,6 +46,8 @@ JOBS = {
     "class_counts": jobs.class_counts,
     "class_percentages": jobs.class_percentages,
     "streaming_class_counts": jobs.streaming_class_counts,
+    "driver_season_consistency": jobs.driver_season_consistency,
+    "qualifying_vs_finish": jobs.qualifying_vs_finish,
     "driver_win_rate": jobs.driver_win_rate,
     "driver_dnf_ratio": jobs.driver_dnf_ratio,
     "fill_sentinel": jobs.fill_sentinel,

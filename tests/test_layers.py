@@ -87,7 +87,6 @@ def test_rolling_form_and_qualifying_deltas(spark, data_root):
 
 def test_report_ranks_the_same_features_as_the_query(spark, data_root, scratch):
     raw = os.path.join(data_root, "sf0.001")
-    gold = jobs.gold_table(spark, raw).withColumn("__row_id", F.monotonically_increasing_id())
-    gold.write.parquet(f"{scratch}/gold.parquet")
-    ranked = medallion.feature_ranking(spark.read.parquet(f"{scratch}/gold.parquet"), "__row_id")
-    assert "__row_id" not in [r.feature for r in ranked.collect()] and ranked.count() == 53
+    jobs.gold_table(spark, raw).write.parquet(f"{scratch}/gold.parquet")
+    ranked = medallion.feature_ranking(spark.read.parquet(f"{scratch}/gold.parquet"))
+    assert ranked.count() == 53

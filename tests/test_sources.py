@@ -57,6 +57,18 @@ def test_layer_read_prefers_parquet_and_falls_back_to_csv(spark, scratch):
         read_layer_table(spark, scratch, "neither")
 
 
+def test_the_format_written_last_is_read_with_its_types(spark, scratch):
+    # Made-up texts that CSV readers like to change.
+    texts = ["NA", "", None, " a ", 'say ""hi""', "one\r\ntwo\rthree\nfour", "back\\slash\\", "é,é;\t", "null", "#"]
+    rows = [(i, t, 0.1 + i / 3, dt.datetime(2024, 5, 26, 13, 0, 0, 123456)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:1], "k bigint, v string, x double, at timestamp")
+    write_layer_table(df.limit(1), scratch, "t")
+    back = write_layer_table(df, scratch, "t", "csv")
+    assert back.dtypes == df.dtypes and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    write_layer_table(df.limit(2), scratch, "t")
+    assert read_layer_table(spark, scratch, "t").count() == 2
+
+
 def test_unreadable_parquet_is_an_error_not_a_fallback(spark, scratch):
     os.makedirs(table_path(scratch, "broken"))
     with open(os.path.join(table_path(scratch, "broken"), "part-0.parquet"), "w") as fh:
