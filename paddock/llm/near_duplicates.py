@@ -7,18 +7,19 @@ only if a chain of pairs at or above the similarity joins them.
 2. Two sets as similar as asked share a shingle among the first few of each, in any order
    common to all documents. Frequent shingles are put last in that order, so that passages
    shared by many documents bring few of them together. Nodes that share such a shingle are candidates.
-3. Each node is first compared with a few hubs: one node per shared shingle, chosen by hash. Large
-   groups of near copies fall into components here with a few comparisons per node.
-4. Shingles whose nodes are still in several components are searched completely with a count-vector
-   R-tree. A set's hashes are dealt into groups, and the numbers per group are a point. The summed
-   minima of two points' coordinates bound the overlap of their sets, and those of a point and a tree
-   node's largest coordinates bound it for every set below. Only pairs of different components are looked for.
-   Nodes of one shingle are searched in blocks, so no task holds an unbounded group.
-5. Surviving pairs are verified on their whole shingle sets.
+3. The shingles of a group of near copies bring the same nodes together again and again. Each shingle is
+   therefore replaced by one of its nodes, its leader, picked by a hash: the nodes under a leader are searched once.
+4. The search uses a count-vector R-tree. A set's hashes are dealt into groups, and the numbers per group are
+   a point. The summed minima of two points' coordinates bound the overlap of their sets, and those of a point
+   and a tree node's largest coordinates bound it for every set below. Surviving pairs are verified on their
+   whole shingle sets in the same task, unless earlier pairs have joined them already, so that only links leave it.
+5. A leader with many nodes is first searched in blocks that all contain the leader itself, which joins most
+   near copies. Only nodes that are still in different components then meet across blocks.
 
 Defined cases: a null text and one without words have no shingles and are linked with
-nothing; a text with fewer words than a shingle is one shingle; repeated rows each get a row;
-extra columns are not read; an empty table gives no rows.
+nothing; a text with fewer words than a shingle is one shingle; repeated rows each get a row; documents
+without an id are linked like others, and a group of nothing else has no ``component_id``; extra columns
+are not read; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -36,10 +37,8 @@ from paddock.llm.shingles import shingle_set
 from paddock.sources.workspace import cut_lineage
 
 COORDINATES = 128
-FINE_COORDINATES = 2048  # for the last check before whole sets are compared
 LEAF = 32  # points below a node of the tree
-BLOCK = 2048  # nodes of one shingle that are compared with as many others at a time
-HUBS = 3
+BLOCK = 1024  # nodes of one leader that are compared with as many others at a time
 FREQUENT = 1 << 17  # shingles put last in the order; any order gives the same result
 BROADCAST_IDS = 4_000_000  # at most 32 MB
 
@@ -53,9 +52,9 @@ def _node(hashes: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def _point(hashes: np.ndarray, coordinates: int = COORDINATES) -> bytes:
+def _point(hashes: np.ndarray) -> bytes:
     """Numbers of hashes per group, each up to 255; what is above that follows from the set's size."""
-    return np.minimum(np.bincount(hashes % np.uint64(coordinates), minlength=coordinates), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount(hashes % np.uint64(COORDINATES), minlength=COORDINATES), 255).astype(np.uint8).tobytes()
 
 
 def _points(column: list[bytes]) -> np.ndarray:
@@ -74,7 +73,7 @@ def _describe(words: int):
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
             nodes = [_node(s) if len(s) else None for s in sets]
-            yield {"doc_id": batch["doc_id"], "node": nodes, "n": [len(s) for s in sets], "point": [_point(s) for s in sets]}
+            yield {"doc_id": batch["doc_id"], "node": nodes, "n": [len(s) for s in sets]}
             different = {node: s for node, s in zip(nodes, sets) if node is not None}
             if different:
                 tokens, times = np.unique(np.concatenate(list(different.values())), return_counts=True)
@@ -112,74 +111,65 @@ def _first_shingles(words: int, part: int, whole: int, frequent: np.ndarray):
 
 
 def _search(part: int, whole: int):
-    """Pairs of a left and a right node whose points allow enough overlap, found with a tree over the left points."""
+    """Links that join components, between left and right nodes of a leader, found with a tree over the left points."""
+
+    def similar(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return whole * both >= part * (len(x) + len(y) - both)
 
     def run(rows: Columns) -> Columns:
-        token, node, n, comp = (np.array(rows[c], dtype=np.int64) for c in ("token", "node", "n", "comp"))
-        points = _points(rows["point"])
+        leader, node, n, root = (np.array(rows[c], dtype=np.int64) for c in ("leader", "node", "n", "comp"))
+        points, sets = _points(rows["point"]), rows["shingles"]
         over = n - points.sum(axis=1, dtype=np.int64)
         left = np.flatnonzero(rows["as_left"])
-        # Packing by size, then by the first coordinates, keeps similar points of a token together.
-        left = left[np.lexsort((points[left, 1], points[left, 0] // 4, n[left] // 8, token[left]))]
+        # Packing by size, then by the first coordinates, keeps similar points of a leader together.
+        left = left[np.lexsort((points[left, 1], points[left, 0] // 4, n[left] // 8, leader[left]))]
+        links: Columns = {"a": [], "b": []}
         if not len(left):
-            return {"a": [], "b": []}
-        # A leaf ends after LEAF points and where the token changes.
-        begins = np.concatenate([[True], token[left[1:]] != token[left[:-1]]])
+            return links
+        # A leaf ends after LEAF points and where the leader changes.
+        begins = np.concatenate([[True], leader[left[1:]] != leader[left[:-1]]])
         since = np.arange(len(left)) - np.maximum.accumulate(np.where(begins, np.arange(len(left)), 0))
         starts = np.flatnonzero(since % LEAF == 0)
         ends = np.append(starts[1:], len(left))
         most, most_over = np.maximum.reduceat(points[left], starts), np.maximum.reduceat(over[left], starts)
-        smallest, leaf_token = np.minimum.reduceat(n[left], starts), token[left[starts]]
-        a, b = [], []
+        smallest, leaf_leader = np.minimum.reduceat(n[left], starts), leader[left[starts]]
         for i in np.flatnonzero(rows["as_right"]):
-            low, high = np.searchsorted(leaf_token, token[i], "left"), np.searchsorted(leaf_token, token[i], "right")
+            low, high = np.searchsorted(leaf_leader, leader[i], "left"), np.searchsorted(leaf_leader, leader[i], "right")
             # whole * overlap >= part * union, with the union as both sizes less the overlap
             bound = _overlap_bound(most[low:high], most_over[low:high], points[i], over[i])
             for leaf in low + np.flatnonzero((part + whole) * bound >= part * (smallest[low:high] + n[i])):
                 below = left[starts[leaf] : ends[leaf]]
+                below = below[root[below] != root[i]]
                 bound = _overlap_bound(points[below], over[below], points[i], over[i])
-                found = node[below[((part + whole) * bound >= part * (n[below] + n[i])) & (comp[below] != comp[i])]]
-                a.append(found)
-                b.append(np.full(len(found), node[i]))
-        if not a:
-            return {"a": [], "b": []}
-        found = np.sort(np.stack([np.concatenate(a), np.concatenate(b)]), axis=0)
-        return dict(zip("ab", np.unique(found, axis=1)))
+                spare = (part + whole) * bound - part * (n[below] + n[i])
+                below = below[np.argsort(-spare, kind="stable")][: np.count_nonzero(spare >= 0)]
+                while len(below):
+                    j, below = below[0], below[1:]
+                    if similar(sets[i], sets[j]):
+                        links["a"].append(node[i])
+                        links["b"].append(node[j])
+                        root[root == root[j]] = root[i]
+                        below = below[root[below] != root[i]]
+        return links
 
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, part: int, whole: int) -> DataFrame:
-    """The ``pairs`` of nodes whose shingle sets are similar enough."""
-    pairs = cut_lineage(pairs.distinct())
-    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = cut_lineage(nodes.join(ends, "node").select("doc_id", "node"))
-    ids = wanted.select("doc_id")
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``node, n, point, shingles`` of the ``wanted`` nodes, from the texts of one document each."""
+    ids = cut_lineage(nodes.join(wanted, "node").select("doc_id"))
+    texts = docs.select("doc_id", "text")
+    chosen = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
     def sets(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
-            found = [shingle_set(t, words) for t in batch["text"]]
-            yield {
-                "node": [_node(s) for s in found], "n": [len(s) for s in found],
-                "point": [_point(s, FINE_COORDINATES) for s in found], "shingles": [s.tobytes() for s in found],
-            }
-
-    known = cut_lineage(map_columns(texts, sets, "node long, n long, point binary, shingles binary").dropDuplicates(["node"]))
-    pairs = _possible(pairs, known, part, whole)
-
-    def compare(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["of_a"], batch["of_b"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(whole * both >= part * (len(x) + len(y) - both))
-            yield {c: [v for v, k in zip(batch[c], keep) if k] for c in ("a", "b")}
+            found = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
+            yield {"node": [_node(s) for s in found], "n": [len(s) for s in found], "point": [_point(s) for s in found], "shingles": [s.tobytes() for s in found]}
 
-    of_a = pairs.join(known.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    of_both = of_a.join(known.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    return cut_lineage(map_columns(of_both, compare, "a long, b long"))
+    found = map_columns(chosen.unionByName(texts.where("doc_id is null")), sets, "node long, n long, point binary, shingles binary")
+    return cut_lineage(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole: int = 100) -> DataFrame:
@@ -190,34 +180,29 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     doc_id = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", "text")
     described = cut_lineage(map_columns(
-        texts, _describe(words), f"doc_id {doc_id}, node long, n long, point binary, token long, times long"
-    ))
-    members = described.where("token is null").select("doc_id", "node", "n", "point")
-    nodes = cut_lineage(members.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("point").alias("point")
+        texts, _describe(words), f"doc_id {doc_id}, node long, n long, token long, times long"
     ))
+    members = described.where("token is null").select("doc_id", "node", "n")
+    nodes = cut_lineage(members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     often = described.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
     often = sorted(often.orderBy(F.desc("times"), "token").limit(FREQUENT).collect(), key=lambda r: (r["times"], r["token"]))
     frequent = np.array([r["token"] for r in often], dtype=np.int64).view(np.uint64)
 
     first = map_columns(texts.select("text"), _first_shingles(words, part, whole, frequent), "token long, node long")
     of_token = Window.partitionBy("token")
-    spot = F.xxhash64("node", "token")
-    shared = cut_lineage(
-        first.withColumn("hub", F.min(F.struct(spot.alias("spot"), "node")).over(of_token)["node"])
+    led = cut_lineage(
+        first.withColumn("leader", F.min(F.struct(F.xxhash64("node"), "node")).over(of_token)["node"])
         .withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token))
-        .where("several").select("token", "node", "hub").distinct()
+        .where("several").select("leader", "node").distinct()
     )
-
-    hubs = shared.where("node <> hub").select("node", F.struct(F.xxhash64("hub").alias("spot"), "hub").alias("hub")).distinct()
-    hubs = hubs.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("hub")), 1, HUBS).alias("hubs"))
-    near = hubs.select("node", F.explode("hubs.hub").alias("hub")).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = _verified(_possible(near, nodes, part, whole), docs, nodes, words, part, whole)
+    sets = _shingle_sets(docs, nodes, led.select("node").distinct(), words)
+    sizes = led.groupBy("leader").agg(F.count("*").alias("all"))
+    links = _links(_in_blocks(led.join(sizes, "leader")), sets, part, whole)
     roots = connected_components(links)
-
-    placed = shared.join(roots, "node", "left").select("token", "node", F.coalesce("root", "node").alias("comp"))
-    rest = _verified(_between_components(placed, nodes, part, whole), docs, nodes, words, part, whole)
-    roots = connected_components(links.unionByName(rest))
+    large = sizes.where(F.col("all") > BLOCK)
+    if not large.isEmpty():
+        placed = led.join(large, "leader").join(roots, "node", "left").select("leader", "node", F.coalesce("root", "node").alias("comp"))
+        roots = connected_components(links.unionByName(_links(_across_blocks(cut_lineage(placed)), sets, part, whole)))
 
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -227,49 +212,48 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     )
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame, part: int, whole: int) -> DataFrame:
-    """The ``pairs`` whose points allow enough overlap."""
+def _links(dealt: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """Search every cell (``task, i, j``) of nodes; returns the nodes ``a, b`` of links."""
+    cells = dealt.join(sets, "node").groupBy("task", "i", "j")
+    return cut_lineage(map_group(cells, _search(part, whole), "a long, b long"))
 
-    def run(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for batch in batches:
-            x, y, n_x, n_y = _points(batch["x"]), _points(batch["y"]), np.array(batch["n_x"]), np.array(batch["n_y"])
-            bound = _overlap_bound(x, n_x - x.sum(axis=1, dtype=np.int64), y, n_y - y.sum(axis=1, dtype=np.int64))
-            keep = (part + whole) * bound >= part * (n_x + n_y)
-            yield {c: np.array(batch[c], dtype=np.int64)[keep] for c in ("a", "b")}
 
-    of_a = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_x"), F.col("point").alias("x"))
-    of_b = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_y"), F.col("point").alias("y"))
-    return map_columns(pairs.join(of_a, "a").join(of_b, "b"), run, "a long, b long")
+def _task(tasks: int) -> Column:
+    """Small leaders share a task, a large one has its own."""
+    return F.when(F.col("all") > BLOCK, F.col("leader")).otherwise(F.pmod(F.xxhash64("leader"), F.lit(tasks)))
 
 
-def _between_components(placed: DataFrame, nodes: DataFrame, part: int, whole: int) -> DataFrame:
-    """Possible pairs among nodes that share a token but no component.
+def _in_blocks(led: DataFrame) -> DataFrame:
+    """Each leader's nodes in blocks, with the leader in every one of them."""
+    blocks = F.ceil(F.col("all") / BLOCK).cast("int")
+    own = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    everywhere = F.sequence(F.lit(0), blocks - 1)
+    both = F.lit(True)
+    return led.select(
+        _task(1 + led.count() // BLOCK).alias("task"), "leader", "node", F.col("node").alias("comp"), both.alias("as_left"), both.alias("as_right"),
+        F.explode(F.when(F.col("node") == F.col("leader"), everywhere).otherwise(own)).alias("i"), F.lit(0).alias("j"),
+    )
+
 
-    Each token's largest component is compared with the token's other nodes, and those with each other.
-    Tokens of few nodes share a task; a token of many is cut into blocks.
+def _across_blocks(placed: DataFrame) -> DataFrame:
+    """Nodes of large leaders, dealt so that all that are in different components meet.
+
+    Each leader's largest component is compared with its other nodes, and those with each other.
     """
-    tasks = 1 + placed.count() // (2 * BLOCK)
-    sizes = placed.groupBy("token", "comp").count().groupBy("token").agg(
+    sizes = placed.groupBy("leader", "comp").count().groupBy("leader").agg(
         F.max(F.struct("count", "comp"))["comp"].alias("main"), F.sum("count").alias("all"),
         (F.sum("count") - F.max("count")).alias("others"),
     ).where("others > 0")
-    spot = F.xxhash64("node", "token")
+    spot = F.xxhash64("node")
     i, j = F.pmod(spot, "lefts").cast("int"), F.pmod(spot, "rights").cast("int")
 
-    def cell(as_left: bool, as_right: Column | bool, i: Column, j: Column) -> Column:
-        return F.struct(F.lit(as_left).alias("as_left"), F.lit(as_right).alias("as_right"), i.alias("i"), j.alias("j"))
+    def cell(as_left: bool, i: Column, j: Column) -> Column:
+        return F.struct(F.lit(as_left).alias("as_left"), F.lit(not as_left).alias("as_right"), i.alias("i"), j.alias("j"))
 
     zero = F.lit(0)
-    as_left = F.transform(F.sequence(zero, F.col("rights") - 1), lambda other: cell(True, False, i, other))
-    as_right = F.transform(F.sequence(zero, F.col("lefts") - 1), lambda other: cell(False, True, other, j))
-    cells = (
-        F.when((F.col("lefts") == 1) & (F.col("rights") == 1), F.array(cell(True, F.col("other"), zero, zero)))
-        .when(F.col("other"), F.concat(as_left, as_right)).otherwise(as_left)
-    )
-    blocks = placed.join(sizes, "token").select(
-        "token", "node", "comp", (F.col("comp") != F.col("main")).alias("other"),
+    as_left = F.transform(F.sequence(zero, F.col("rights") - 1), lambda other: cell(True, i, other))
+    as_right = F.transform(F.sequence(zero, F.col("lefts") - 1), lambda other: cell(False, other, j))
+    return placed.join(sizes, "leader").select(
+        "leader", "node", "comp", (F.col("comp") != F.col("main")).alias("other"), F.col("leader").alias("task"),
         F.ceil(F.col("all") / BLOCK).cast("int").alias("lefts"), F.ceil(F.col("others") / BLOCK).cast("int").alias("rights"),
-        F.when(F.col("all") > BLOCK, F.col("token")).otherwise(F.pmod(F.xxhash64("token"), F.lit(tasks))).alias("task"),
-    )
-    dealt = blocks.join(nodes, "node").select("task", "token", "node", "comp", "n", "point", F.inline(cells))
-    return map_group(dealt.groupBy("task", "i", "j"), _search(part, whole), "a long, b long")
+    ).select("task", "leader", "node", "comp", F.inline(F.when(F.col("other"), F.concat(as_left, as_right)).otherwise(as_left)))
