@@ -41,6 +41,10 @@ NOT_ARTICLE = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+# Beside one of the words above, these make up the name of a part: "social-links" isn't the article's, "social-history" may be.
+PART = frozenset("area bar block box buttons container content form icons inner items link links list module outer panel posts section signup wrap wrapper".split())
+# What the start of an element ends without an end tag, up to the next container around it; every block ends a paragraph.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "option": {"option"}}
 SILENT = frozenset("head script style noscript template".split())  # never shown, so they say nothing about what is around them
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 OWN_HEADER = re.compile(r"(article|entry|post|story)[^a-z]*header")
@@ -52,7 +56,9 @@ def _is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool)
     """Whether the attributes mark an element as foreign; an article's own header is part of it."""
     names = [n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()]
     for name in names:
-        words = {name} if tag in PROSE else set(re.split(r"[^a-z]+", name))
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if tag in PROSE or (in_article and not words <= NOT_ARTICLE | PART):
+            words = {name}
         if in_article or OWN_HEADER.fullmatch(name):
             words.discard("header")
         if not words.isdisjoint(NOT_ARTICLE):
@@ -61,22 +67,24 @@ def _is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool)
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, characters in links, containers)`` for each line of a page."""
+    """Collects ``(text, tags, characters in links, container)`` for each line of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool]] = []  # containers and skipped elements; True where the text is skipped
-        self.path: tuple[int, ...] = ()
+        self.inner = 0  # the innermost of them
+        self.above = [0]  # all of them and the page, by number
+        self.parent = [-1]  # of each container
         self.articles: dict[int, str] = {}  # article and main elements
-        self.marked: dict[int, int] = defaultdict(int)  # pieces of skipped text in each container
-        self.skipped = self.tags = self.linked = self.links = self.count = 0
+        self.marked: dict[int, int] = defaultdict(int)  # pieces of skipped text, by their innermost container
+        self.skipped = self.tags = self.linked = self.links = self.in_articles = 0
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.linked, self.path))
+            self.lines.append((text, self.tags, self.linked, self.inner))
             self.tags = 0
         self.text, self.linked = [], 0
 
@@ -90,7 +98,8 @@ class _Lines(HTMLParser):
             self.links += 1
         if tag in VOID:
             return
-        in_article = any(t == "article" for t, _ in self.open)
+        self._end_implied(tag)
+        in_article = self.in_articles > 0
         if tag == "header" and in_article:
             skip = False
         else:
@@ -100,10 +109,32 @@ class _Lines(HTMLParser):
                 self.end_line()
             self.open.append((tag, skip))
             self.skipped += skip
-            self.count += 1
-            self.path = (*self.path, self.count)
+            self.in_articles += tag == "article"
+            self.parent.append(self.inner)
+            self.inner = len(self.parent) - 1
+            self.above.append(self.inner)
             if tag in ("article", "main"):
-                self.articles[self.count] = tag
+                self.articles[self.inner] = tag
+
+    def _leave(self) -> str:
+        """Close the innermost open element."""
+        tag, skip = self.open.pop()
+        self.skipped -= skip
+        self.in_articles -= tag == "article"
+        self.above.pop()
+        self.inner = self.above[-1]
+        return tag
+
+    def _end_implied(self, tag: str) -> None:
+        ended = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
+        for depth, (name, _) in enumerate(reversed(self.open), 1):
+            if name in ended:
+                self.end_line()
+                for _ in range(depth):
+                    self._leave()
+                return self._end_implied(tag)
+            if name in CONTAINERS or name in NOT_TEXT:
+                return None
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -111,13 +142,9 @@ class _Lines(HTMLParser):
             self.end_line()
         elif tag == "a":
             self.links = max(0, self.links - 1)
-        if any(t == tag for t, _ in self.open):
-            while True:
-                name, skip = self.open.pop()
-                self.skipped -= skip
-                self.path = self.path[:-1]
-                if name == tag:
-                    break
+        if any(t == tag for t, _ in reversed(self.open)):
+            while self._leave() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
@@ -125,16 +152,26 @@ class _Lines(HTMLParser):
             if self.links:
                 self.linked += len(data)
         elif not data.isspace() and not any(t in SILENT for t, _ in self.open):
-            for container in (0, *self.path):
-                self.marked[container] += 1
-
-    def article_around(self, path: tuple[int, ...]) -> int:
-        """The container of the whole article whose main part is the last of ``path``."""
+            self.marked[self.inner] += 1
+
+    def summed(self, own: dict[int, int]) -> list[int]:
+        """Each container's number and those of all containers inside it; these have higher numbers."""
+        found = [own.get(c, 0) for c in range(len(self.parent))]
+        for c in range(len(found) - 1, 0, -1):
+            found[self.parent[c]] += found[c]
+        return found
+
+    def article_around(self, container: int) -> int:
+        """The container of the whole article whose main part is ``container``."""
+        path = [container]
+        while path[-1]:
+            path.append(self.parent[path[-1]])
         for kind in ("article", "main"):
-            for container in reversed(path):
-                if self.articles.get(container) == kind:
-                    return container
-        return next(c for c in path if self.marked[c] == self.marked[path[-1]])
+            for c in path:
+                if self.articles.get(c) == kind:
+                    return c
+        marked = self.summed(self.marked)
+        return next(c for c in reversed(path) if marked[c] == marked[container])
 
 
 def main_text(html: str | None) -> str:
@@ -150,17 +187,19 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
     content = smooth >= min(smooth.std(), smooth.max())
 
-    held: dict[int, int] = defaultdict(int)
-    paths: dict[int, tuple[int, ...]] = {}
-    for (text, _, linked, path), inside in zip(page.lines, content):
-        path = (0, *path)
-        for level, container in enumerate(path, 1):
-            paths[container] = path[:level]
-            held[container] += (len(text) - min(linked, len(text))) * bool(inside)
-    article = page.article_around(paths[max((c for c in held if held[c] >= MOSTLY * held[0]), key=lambda c: (len(paths[c]), -c))])
+    own: dict[int, int] = defaultdict(int)
+    for (text, _, linked, container), inside in zip(page.lines, content):
+        own[container] += (len(text) - min(linked, len(text))) * bool(inside)
+    held, depth = page.summed(own), [0]
+    for parent in page.parent[1:]:
+        depth.append(depth[parent] + 1)
+    article = page.article_around(max((c for c, n in enumerate(held) if n >= MOSTLY * held[0]), key=lambda c: (depth[c], -c)))
+    within = [article == 0]
+    for c, parent in enumerate(page.parent[1:], 1):
+        within.append(c == article or within[parent])
     return "\n\n".join(
-        text for (text, _, linked, path), inside in zip(page.lines, content)
-        if (article == 0 or article in path) and (inside or linked < MOSTLY * len(text))
+        text for (text, _, linked, container), inside in zip(page.lines, content)
+        if within[container] and (inside or linked < MOSTLY * len(text))
     )
 
 

@@ -22,6 +22,7 @@ import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark import TaskContext
@@ -32,12 +33,11 @@ from paddock.llm.column_batches import Columns, map_columns, map_group
 from paddock.llm.word_cache import WordTokenizer
 from paddock.sources.workspace import cut_lineage
 
-MAX_QUEUES = 256
+KNOWN_SHARES = 1 << 16  # sources whose shares are sent to the tasks; the others' follow from a task's own documents
 PACKET = 256
 GROUP_TOKENS = 1 << 21  # about, in each group of the second pass
 SHORT = 1 / 16  # of a window may be missing from sources that have run short
 MIXED_WINDOWS = 512  # windows' worth of tokens that wait in the queues before they are filled
-OTHERS = "\0others"
 SECOND_PASS = 1 << 61  # first sequence id of the second pass
 
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
@@ -54,16 +54,32 @@ class WindowFiller:
     def __init__(self, shares: Mapping[str, float], window: int, first_sequence: int):
         self.shares, self.window, self.sequence = shares, window, first_sequence
         self.queues: dict[str, deque] = defaultdict(deque)
-        self.credit: dict[str, float] = defaultdict(float)
         self.held: dict[str, int] = defaultdict(int)  # tokens waiting in each queue
         self.waiting = 0
         self.rows: list[tuple] = []
+        # Time runs in tokens of all sources. A queue's credit is what its share makes of the time since ``spent``.
+        self.now = 0.0
+        self.spent: dict[str, float] = defaultdict(float)
+        self.due: list[tuple[float, str]] = []  # heap: when a queue's credit covers its next packet
 
     def add(self, queue: str, entry: list) -> None:
+        if not self.queues[queue]:
+            self.spent[queue] = max(self.spent[queue], self.now)
         self.queues[queue].append(entry)
         self.held[queue] += len(entry[2]) // 4
         self.waiting += len(entry[2]) // 4
 
+    def _share(self, queue: str) -> float:
+        return max(self.shares.get(queue, 0.0), 1e-9)
+
+    def _next(self, queue: str) -> tuple[float, str]:
+        return self.spent[queue] + min(PACKET, len(self.queues[queue][0][2]) // 4) / self._share(queue), queue
+
+    def _begin(self) -> None:
+        """Line the waiting queues up by their present shares."""
+        self.due = [self._next(q) for q, entries in self.queues.items() if entries]
+        heapify(self.due)
+
     def _send(self, queue: str, most: int, offset: int) -> int:
         entry = self.queues[queue][0]
         doc_id, start, ids, doc_tokens, source = entry
@@ -81,26 +97,22 @@ class WindowFiller:
         """Fill one sequence of ``size`` tokens; at least as many are waiting."""
         filled = 0
         while filled < size:
-            ready = {q: max(self.shares.get(q, 0.0), 1e-9) for q, entries in self.queues.items() if entries}
-            for q in ready:
-                while filled < size and self.queues[q]:
-                    packet = min(PACKET, len(self.queues[q][0][2]) // 4)
-                    if self.credit[q] < packet:
-                        break
-                    sent = self._send(q, min(packet, size - filled), filled)
-                    self.credit[q] -= sent
-                    filled += sent
-            if filled < size:
-                total = sum(ready.values())
-                for q, share in ready.items():
-                    self.credit[q] += PACKET * share / total
+            _, queue = heappop(self.due)
+            self.now = max(self.now, self.spent[queue])
+            sent = self._send(queue, min(PACKET, size - filled), filled)
+            self.spent[queue] += sent / self._share(queue)
+            filled += sent
+            if self.queues[queue]:
+                heappush(self.due, self._next(queue))
         self.sequence += 1
 
     def fill_windows(self) -> None:
         """Fill windows while the sources hold their shares of one."""
+        self._begin()
         while self.waiting >= self.window:
-            missing = sum(max(0.0, share * self.window - self.held[q]) for q, share in self.shares.items())
-            if missing > SHORT * self.window:
+            held = {q: n for q, n in self.held.items() if n}
+            there = sum(min(self.shares.get(q, 0.0) * self.window, n) for q, n in held.items())
+            if there < (1 - SHORT) * self.window:
                 break
             self.fill(self.window)
 
@@ -118,6 +130,7 @@ class WindowFiller:
     def fill_rest(self) -> None:
         """Pack all that waits in its own proportions; the last sequences have 1024, 512, 256 ... tokens, each length at most once."""
         self.shares = {q: n / max(1, self.waiting) for q, n in self.held.items()}
+        self._begin()
         while self.waiting >= self.window:
             self.fill(self.window)
         while self.waiting:
@@ -129,12 +142,12 @@ class WindowFiller:
 
 
 def source_shares(docs: DataFrame) -> dict[str, float]:
-    """Each large source's share of all text, in bytes. Sources after the first ``MAX_QUEUES`` share one queue."""
+    """Each source's share of all text, in bytes, for the ``KNOWN_SHARES`` largest."""
     sizes = docs.groupBy(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("q")).agg(
         F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("bytes")
     )
     total = sizes.agg(F.sum("bytes")).first()[0] or 1
-    return {r["q"]: r["bytes"] / total for r in sizes.orderBy(F.desc("bytes"), "q").limit(MAX_QUEUES).collect()}
+    return {r["q"]: r["bytes"] / total for r in sizes.orderBy(F.desc("bytes"), "q").limit(KNOWN_SHARES).collect()}
 
 
 def pack_documents(
@@ -153,7 +166,7 @@ def pack_documents(
     pieces = (
         f"doc_id {doc_id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
     )
-    shares[OTHERS] = max(0.0, 1.0 - sum(shares.values()))
+    others = max(0.0, 1.0 - sum(shares.values()))
 
     def pack(batches: Iterator[Columns]) -> Iterator[Columns]:
         task, tokenizer = TaskContext.get().partitionId(), tokenizer_for(tokenizer_path)
@@ -162,17 +175,19 @@ def pack_documents(
 
         def fill_windows() -> None:
             if in_bytes:  # the documents so far tell how many tokens a source's bytes make
-                made = {q: share * (tokens[q] / size[q] if size[q] else 0.25) for q, share in shares.items()}
-                filler.shares = {q: n / (sum(made.values()) or 1) for q, n in made.items()}
+                rest = sum(n for q, n in size.items() if q not in shares)
+                known = shares | {q: others * n / rest for q, n in size.items() if q not in shares}
+                made = {q: share * (tokens[q] / size[q] if q in size else 0.25) for q, share in known.items()}
+                total = sum(made.values()) or 1
+                filler.shares = {q: n / total for q, n in made.items()}
             filler.fill_windows()
 
         for batch in batches:
             for i, text, source in zip(batch["doc_id"], batch["text"], batch["source"]):
                 ids = tokenizer.encode(text or "") + end
-                queue = source if source in shares else OTHERS
-                tokens[queue] += len(ids) // 4
-                size[queue] += len((text or "").encode()) + 1
-                filler.add(queue, [i, 0, ids, len(ids) // 4, source])
+                tokens[source] += len(ids) // 4
+                size[source] += len((text or "").encode()) + 1
+                filler.add(source, [i, 0, ids, len(ids) // 4, source])
                 if filler.waiting >= MIXED_WINDOWS * window:
                     fill_windows()
                     yield filler.taken()

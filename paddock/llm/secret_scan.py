@@ -30,10 +30,11 @@ from paddock.sources.workspace import cut_lineage
 SHORTEST = 16  # of a candidate without a credential's name
 SHORTEST_NAMED = 6
 CANDIDATE = r"[A-Za-z0-9_+/\-]{16,}={0,2}"
-CREDENTIAL_NAMES = r"(?i)token|secret|passw|pwd|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer"
+# Whole words, at least to the right: "auth" is one in "oauth" and "auth_id", but not in "author".
+CREDENTIAL_NAMES = r"(?i)(?:token|secret|password|passwort|passwd|passw|pwd|(?:api|access|private)_?-?key|credential|auth|bearer)s?(?![a-z])"
 # A credential's name, a sign of assignment and the value, which lies in the last word.
 ASSIGNED = (
-    CREDENTIAL_NAMES.replace("(?i)", "(?i)(?:") + r")(?:ord|ort|d)?(?:[_-]?(?:key|id|value|string))?[_-]?\d{0,3}[\"'`\])]{0,3}"
+    CREDENTIAL_NAMES.replace("(?![a-z])", "") + r"(?:[_-]?(?:key|id|value|string))?[_-]?\d{0,3}[\"'`\])]{0,3}"
     r"\s*(?::=|=>|[=:])\s*[\"'`]?([^\s\"'`]{5,}[^\s\"'`,;.)}\]<>])\S*$"
 )
 CHANGES = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"
@@ -78,15 +79,13 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     low = F.lower("value")
     starts = F.sequence(F.lit(1), F.length("value") - 2)
     covered = F.size(F.filter(F.transform(starts, lambda i: F.substring(low, i, F.lit(3))), lambda g: g.isin(dictionary or [""])))
-    context = F.concat_ws(" ", "before2", "before", F.replace(F.col("own"), F.col("value"), F.lit("")))
-    assigned = F.col("before").rlike("[=:]$") | F.col("own").rlike(r"^[^=:]{1,40}[=:]\W*\w")
     return found.select(
         "doc_id", "word_index", "value",
         (F.regexp_count("value", F.lit(CHANGES)) / F.length("value")).alias("change_share"),
         (F.size(F.array_distinct(F.split("value", ""))) / F.least(F.length("value"), F.lit(SHORTEST))).alias("different_share"),
         (F.regexp_count("value", F.lit(r"[_/\-]")) / F.length("value")).alias("separator_share"),
         (covered / (F.length("value") - 2)).alias("covered_share"),
-        ((F.col("value") == F.col("given")) | (context.rlike(CREDENTIAL_NAMES) & assigned)).alias("named"),
+        (F.col("value") == F.col("given")).alias("named"),
         F.col("value").rlike("[0-9]").alias("digits"),
     )
 

@@ -14,21 +14,25 @@ import numpy as np
 
 
 class WordCache:
-    """Ids as little-endian unsigned 32-bit numbers; holds at most ``limit`` words plus those of one text."""
+    """Ids as little-endian unsigned 32-bit numbers; holds about ``limit`` bytes plus the words of one text."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 1_500_000):
-        self.encode_words, self.limit = encode_words, limit
+    ENTRY = 150  # bytes that an entry takes besides its characters and ids
+
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 256 << 20):
+        self.encode_words, self.limit, self.held = encode_words, limit, 0
         self.known: dict[str, bytes] = {}
 
     def join(self, words: list[str]) -> bytes:
         known = self.known
         new = {w for w in words if w not in known}
         if new:
-            if len(known) + len(new) > self.limit:
+            if self.held > self.limit:
                 known.clear()
-                new = set(words)
+                self.held, new = 0, set(words)
             new_words = list(new)
-            known.update(zip(new_words, self.encode_words(new_words)))
+            found = self.encode_words(new_words)
+            known.update(zip(new_words, found))
+            self.held += sum(map(len, new_words)) + sum(map(len, found)) + self.ENTRY * len(new_words)
         return b"".join([known[w] for w in words])
 
 
@@ -53,7 +57,8 @@ class WordTokenizer:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Punctuation after letters is a piece of its own, so the letters are encoded apart from it."""
         letters = [w.rstrip(self.PUNCTUATION) for w in words]
-        letters = [part if part.isalpha() else "" for part in letters]
+        # Some capitals leave a mark behind in lower case, which belongs to what follows.
+        letters = [part if part.lower().isalpha() else "" for part in letters]
         ends = [w[len(part) :] for w, part in zip(words, letters)]
         ids = {"": b""}
         for parts, encode in ((letters, self._encode_letters), (ends, self._encode_any)):

@@ -147,6 +147,21 @@ def test_windows_follow_the_mixture(spark):
     assert max(abs(b - whole) for b in full[:-3]) < 0.15
 
 
+def test_hundreds_of_sources_each_follow_their_share(spark):
+    rows = [(i, "the cat sat on the mat " * random.Random(i).randint(5, 40), f"s{random.Random(i).randint(0, 399) % random.Random(-i).randint(1, 400)}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), tasks=1).collect()
+    total, sent, so_far = sum(p.length for p in pieces), Counter(), 0
+    share = {s: sum(p.length for p in pieces if p.source == s) / total for s in {r[2] for r in rows}}
+    first = sorted((p for p in pieces if p.sequence_id < 1 << 32), key=lambda p: (p.sequence_id, p.offset))
+    assert len(share) > 300 and sum(p.length for p in first) > total / 2
+    for p in first:
+        sent[p.source] += p.length
+        so_far += p.length
+        if p.offset + p.length == 2048:
+            assert all(abs(sent[s] - part * so_far) <= 512 for s, part in share.items())  # two packets
+
+
 def test_every_window_follows_the_mixture_beside_long_documents(spark):
     rows = [(i, "the cat sat on the mat " * random.Random(i).randint(5, 60), "a" if i % 4 else "b") for i in range(1600)]
     rows += [(5000, "the cat sat on the mat " * 12_000, "b")]

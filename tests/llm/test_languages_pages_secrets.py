@@ -2,6 +2,7 @@
 
 import random
 import string
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,21 @@ def test_class_names_of_titles_and_paragraphs_do_not_remove_them(title):
     assert main_text(page).split("\n\n") == ["Title", body]
 
 
+@pytest.mark.parametrize("page, kept", [
+    ('<p>{}<p class="advert">Buy<p>Second', ["Second"]), ('<p>{}</p><ul><li>one<li class="advert">Buy<li>two</ul>', ["one", "two"]),
+    ('<p>{}</p><div class="social-history">Kept</div><div class="social-links">Share</div>', ["Kept"]),
+])
+def test_elements_without_an_end_tag_and_compound_names(page, kept):
+    body = PARAGRAPH.strip()
+    assert main_text(f"<article>{page.format(body)}</article>").split("\n\n") == [body, *kept]
+
+
+def test_deeply_nested_pages_take_little_time():
+    begun = time.process_time()
+    assert main_text("<div>" * 4000 + PARAGRAPH) == PARAGRAPH.strip()
+    assert time.process_time() - begun < 1
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("<p>", ""), ("plain", "plain"), ("<p>a &lt; b", "a < b"), ("<nav>x</nav>", ""), ("</div></p>x<", "x<")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
@@ -138,6 +154,16 @@ def test_keys_without_a_name_and_short_passwords_are_found(spark, leaks):
     assert {(i, v) for i, v in found if i < 1000} == set(planted.items())
 
 
+def test_words_that_only_begin_like_credential_names_name_nothing(spark, leaks):
+    docs, planted = leaks
+    texts = [
+        "Author: https://example.org/2020/05/some-article-slug", "Authors: jean-baptiste-dupont-1999", "authority=department-of-health-2020",
+        "Token count: 1234567890123456",
+    ]
+    more = spark.createDataFrame([(1001 + i, t, "") for i, t in enumerate(texts)], docs.schema)
+    assert {r.doc_id for r in find_secrets(docs.unionByName(more)).collect()} == set(planted)
+
+
 def test_redaction_changes_only_the_secrets(leaks):
     docs, planted = leaks
     before = {r.doc_id: r.text for r in docs.collect()}
