@@ -19,10 +19,25 @@ from paddock.llm.secret_scan import redact_secrets
 from paddock.sources.workspace import fresh_folder
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's own number as ``doc_id`` and the delivered id as ``__delivered``.
+
+    Ids may be shared or missing, so the stages tell documents apart by row. ``docs`` is a written table, whose
+    rows get the same numbers each time it is read.
+    """
+    return docs.withColumn("__delivered", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+
+
+def _delivered(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of :func:`_by_row` with their delivered ids and the columns of ``docs``."""
+    return rows.withColumn("doc_id", F.col("__delivered")).select(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the labelled languages; ``lang`` stays as it was delivered."""
-    accepted = identify_languages(docs, use=F.lit(True)).where("accepted").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(accepted, docs["doc_id"].eqNullSafe(accepted["__id"]), "left_semi")
+    rows = _by_row(docs)
+    accepted = identify_languages(rows, use=F.lit(True)).where("accepted").select("doc_id")
+    return _delivered(rows.join(accepted, "doc_id", "left_semi"), docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +46,18 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["__id"], "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates, or one without an id if there is no other."""
+    rows = _by_row(docs)
+    order = F.struct(F.col("__delivered").isNull().alias("none"), F.col("__delivered").alias("id"), F.col("doc_id").alias("row"))
+    groups = near_duplicate_groups(rows.select(order.alias("doc_id"), "text"))
+    dropped = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("doc_id"))
+    return _delivered(rows.join(dropped, "doc_id", "left_anti"), docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials inside the texts; every document stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = _delivered(redact_secrets(_by_row(docs)), docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
