@@ -73,7 +73,7 @@ def _describe(words: int):
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
             nodes = [_node(s) if len(s) else None for s in sets]
-            yield {"doc_id": batch["doc_id"], "node": nodes, "n": [len(s) for s in sets]}
+            yield {"doc_id": batch["doc_id"], "node": nodes, "n": [len(s) for s in sets], "point": [_point(s) for s in sets]}
             different = {node: s for node, s in zip(nodes, sets) if node is not None}
             if different:
                 tokens, times = np.unique(np.concatenate(list(different.values())), return_counts=True)
@@ -110,8 +110,54 @@ def _first_shingles(words: int, part: int, whole: int, frequent: np.ndarray):
     return run
 
 
+def _near(rows: Columns, root: np.ndarray, part: int, whole: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each right row with the left rows of its leader that may be similar and have another root, likeliest first.
+
+    Found with a tree over the left points. ``root`` may change in between.
+    """
+    leader, n = (np.array(rows[c], dtype=np.int64) for c in ("leader", "n"))
+    points = _points(rows["point"])
+    over = n - points.sum(axis=1, dtype=np.int64)
+    left = np.flatnonzero(rows["as_left"])
+    if not len(left):
+        return
+    # Packing by size, then by the first coordinates, keeps similar points of a leader together.
+    left = left[np.lexsort((points[left, 1], points[left, 0] // 4, n[left] // 8, leader[left]))]
+    # A leaf ends after LEAF points and where the leader changes.
+    begins = np.concatenate([[True], leader[left[1:]] != leader[left[:-1]]])
+    since = np.arange(len(left)) - np.maximum.accumulate(np.where(begins, np.arange(len(left)), 0))
+    starts = np.flatnonzero(since % LEAF == 0)
+    ends = np.append(starts[1:], len(left))
+    most, most_over = np.maximum.reduceat(points[left], starts), np.maximum.reduceat(over[left], starts)
+    smallest, leaf_leader = np.minimum.reduceat(n[left], starts), leader[left[starts]]
+    for i in np.flatnonzero(rows["as_right"]):
+        low, high = np.searchsorted(leaf_leader, leader[i], "left"), np.searchsorted(leaf_leader, leader[i], "right")
+        # whole * overlap >= part * union, with the union as both sizes less the overlap
+        bound = _overlap_bound(most[low:high], most_over[low:high], points[i], over[i])
+        for leaf in low + np.flatnonzero((part + whole) * bound >= part * (smallest[low:high] + n[i])):
+            below = left[starts[leaf] : ends[leaf]]
+            below = below[root[below] != root[i]]
+            bound = _overlap_bound(points[below], over[below], points[i], over[i])
+            spare = (part + whole) * bound - part * (n[below] + n[i])
+            below = below[np.argsort(-spare, kind="stable")][: np.count_nonzero(spare >= 0)]
+            if len(below):
+                yield i, below
+
+
+def _promising(part: int, whole: int):
+    """``leader, node`` for the nodes that have anything near them."""
+
+    def run(rows: Columns) -> Columns:
+        node, found = np.array(rows["node"], dtype=np.int64), np.zeros(len(rows["node"]), bool)
+        for i, below in _near(rows, node, part, whole):
+            found[i] = found[below] = True
+        return {"leader": np.array(rows["leader"], dtype=np.int64)[found], "node": node[found]}
+
+    return run
+
+
 def _search(part: int, whole: int):
-    """Links that join components, between left and right nodes of a leader, found with a tree over the left points."""
+    """Verified links, as nodes ``a, b``, that join different components."""
 
     def similar(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -119,39 +165,15 @@ def _search(part: int, whole: int):
         return whole * both >= part * (len(x) + len(y) - both)
 
     def run(rows: Columns) -> Columns:
-        leader, node, n, root = (np.array(rows[c], dtype=np.int64) for c in ("leader", "node", "n", "comp"))
-        points, sets = _points(rows["point"]), rows["shingles"]
-        over = n - points.sum(axis=1, dtype=np.int64)
-        left = np.flatnonzero(rows["as_left"])
-        # Packing by size, then by the first coordinates, keeps similar points of a leader together.
-        left = left[np.lexsort((points[left, 1], points[left, 0] // 4, n[left] // 8, leader[left]))]
-        links: Columns = {"a": [], "b": []}
-        if not len(left):
-            return links
-        # A leaf ends after LEAF points and where the leader changes.
-        begins = np.concatenate([[True], leader[left[1:]] != leader[left[:-1]]])
-        since = np.arange(len(left)) - np.maximum.accumulate(np.where(begins, np.arange(len(left)), 0))
-        starts = np.flatnonzero(since % LEAF == 0)
-        ends = np.append(starts[1:], len(left))
-        most, most_over = np.maximum.reduceat(points[left], starts), np.maximum.reduceat(over[left], starts)
-        smallest, leaf_leader = np.minimum.reduceat(n[left], starts), leader[left[starts]]
-        for i in np.flatnonzero(rows["as_right"]):
-            low, high = np.searchsorted(leaf_leader, leader[i], "left"), np.searchsorted(leaf_leader, leader[i], "right")
-            # whole * overlap >= part * union, with the union as both sizes less the overlap
-            bound = _overlap_bound(most[low:high], most_over[low:high], points[i], over[i])
-            for leaf in low + np.flatnonzero((part + whole) * bound >= part * (smallest[low:high] + n[i])):
-                below = left[starts[leaf] : ends[leaf]]
-                below = below[root[below] != root[i]]
-                bound = _overlap_bound(points[below], over[below], points[i], over[i])
-                spare = (part + whole) * bound - part * (n[below] + n[i])
-                below = below[np.argsort(-spare, kind="stable")][: np.count_nonzero(spare >= 0)]
-                while len(below):
-                    j, below = below[0], below[1:]
-                    if similar(sets[i], sets[j]):
-                        links["a"].append(node[i])
-                        links["b"].append(node[j])
-                        root[root == root[j]] = root[i]
-                        below = below[root[below] != root[i]]
+        root, sets, links = np.array(rows["comp"], dtype=np.int64), rows["shingles"], {"a": [], "b": []}
+        for i, below in _near(rows, root, part, whole):
+            while len(below):
+                j, below = below[0], below[1:]
+                if similar(sets[i], sets[j]):
+                    links["a"].append(rows["node"][i])
+                    links["b"].append(rows["node"][j])
+                    root[root == root[j]] = root[i]
+                    below = below[root[below] != root[i]]
         return links
 
     return run
@@ -159,6 +181,7 @@ def _search(part: int, whole: int):
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node, n, point, shingles`` of the ``wanted`` nodes, from the texts of one document each."""
+    wanted = cut_lineage(wanted)
     ids = cut_lineage(nodes.join(wanted, "node").select("doc_id"))
     texts = docs.select("doc_id", "text")
     chosen = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
@@ -166,10 +189,11 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: i
     def sets(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
             found = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
-            yield {"node": [_node(s) for s in found], "n": [len(s) for s in found], "point": [_point(s) for s in found], "shingles": [s.tobytes() for s in found]}
+            yield {"node": [_node(s) for s in found], "shingles": [s.tobytes() for s in found]}
 
-    found = map_columns(chosen.unionByName(texts.where("doc_id is null")), sets, "node long, n long, point binary, shingles binary")
-    return cut_lineage(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+    found = map_columns(chosen.unionByName(texts.where("doc_id is null")), sets, "node long, shingles binary")
+    found = found.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    return cut_lineage(found.join(nodes.select("node", "n", "point"), "node"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole: int = 100) -> DataFrame:
@@ -180,10 +204,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     doc_id = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", "text")
     described = cut_lineage(map_columns(
-        texts, _describe(words), f"doc_id {doc_id}, node long, n long, token long, times long"
+        texts, _describe(words), f"doc_id {doc_id}, node long, n long, point binary, token long, times long"
+    ))
+    members = described.where("token is null").select("doc_id", "node", "n", "point")
+    nodes = cut_lineage(members.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("point").alias("point")
     ))
-    members = described.where("token is null").select("doc_id", "node", "n")
-    nodes = cut_lineage(members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     often = described.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
     often = sorted(often.orderBy(F.desc("times"), "token").limit(FREQUENT).collect(), key=lambda r: (r["times"], r["token"]))
     frequent = np.array([r["token"] for r in often], dtype=np.int64).view(np.uint64)
@@ -195,13 +221,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
         .withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token))
         .where("several").select("leader", "node").distinct()
     )
-    sets = _shingle_sets(docs, nodes, led.select("node").distinct(), words)
-    sizes = led.groupBy("leader").agg(F.count("*").alias("all"))
-    links = _links(_in_blocks(led.join(sizes, "leader")), sets, part, whole)
+    led = led.join(cut_lineage(led.groupBy("leader").agg(F.count("*").alias("all"))), "leader")
+    tasks = 1 + led.count() // BLOCK
+    large = F.col("all") > BLOCK
+    # Most nodes have nothing near them; only the others' sets are moved.
+    points = _in_blocks(led, tasks).join(nodes.select("node", "n", "point"), "node")
+    near = cut_lineage(map_group(points.groupBy("task", "i", "j"), _promising(part, whole), "leader long, node long").distinct())
+    sets = _shingle_sets(docs, nodes, near.select("node").unionByName(led.where(large).select("node")).distinct(), words)
+    links = _links(_in_blocks(led.join(near, ["leader", "node"], "left_semi"), tasks), sets, part, whole)
     roots = connected_components(links)
-    large = sizes.where(F.col("all") > BLOCK)
-    if not large.isEmpty():
-        placed = led.join(large, "leader").join(roots, "node", "left").select("leader", "node", F.coalesce("root", "node").alias("comp"))
+    if not led.where(large).isEmpty():
+        placed = led.where(large).join(roots, "node", "left").select("leader", "node", F.coalesce("root", "node").alias("comp"))
         roots = connected_components(links.unionByName(_links(_across_blocks(cut_lineage(placed)), sets, part, whole)))
 
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
@@ -218,19 +248,14 @@ def _links(dealt: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFram
     return cut_lineage(map_group(cells, _search(part, whole), "a long, b long"))
 
 
-def _task(tasks: int) -> Column:
-    """Small leaders share a task, a large one has its own."""
-    return F.when(F.col("all") > BLOCK, F.col("leader")).otherwise(F.pmod(F.xxhash64("leader"), F.lit(tasks)))
-
-
-def _in_blocks(led: DataFrame) -> DataFrame:
-    """Each leader's nodes in blocks, with the leader in every one of them."""
+def _in_blocks(led: DataFrame, tasks: int) -> DataFrame:
+    """Each leader's nodes in blocks, with the leader in every one of them. Small leaders share a task, a large one has its own."""
     blocks = F.ceil(F.col("all") / BLOCK).cast("int")
     own = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
     everywhere = F.sequence(F.lit(0), blocks - 1)
     both = F.lit(True)
     return led.select(
-        _task(1 + led.count() // BLOCK).alias("task"), "leader", "node", F.col("node").alias("comp"), both.alias("as_left"), both.alias("as_right"),
+        F.when(F.col("all") > BLOCK, F.col("leader")).otherwise(F.pmod(F.xxhash64("leader"), F.lit(tasks))).alias("task"), "leader", "node", F.col("node").alias("comp"), both.alias("as_left"), both.alias("as_right"),
         F.explode(F.when(F.col("node") == F.col("leader"), everywhere).otherwise(own)).alias("i"), F.lit(0).alias("j"),
     )
 
