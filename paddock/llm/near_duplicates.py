@@ -11,10 +11,13 @@ only if a chain of pairs at or above the similarity joins them.
    therefore replaced by one of its nodes, its leader, picked by a hash: the nodes under a leader are searched once.
 4. The search uses a count-vector R-tree. A set's hashes are dealt into groups, and the numbers per group are
    a point. The summed minima of two points' coordinates bound the overlap of their sets, and those of a point
-   and a tree node's largest coordinates bound it for every set below. Surviving pairs are verified on their
-   whole shingle sets in the same task, unless earlier pairs have joined them already, so that only links leave it.
-5. A leader with many nodes is first searched in blocks that all contain the leader itself, which joins most
-   near copies. Only nodes that are still in different components then meet across blocks.
+   and a tree node's largest coordinates bound it for every set below.
+5. It is made three times, with more data on fewer nodes: small points find the nodes that have anything near
+   them, larger points put these into clusters, and inside a cluster surviving pairs are verified on their whole
+   shingle sets. A set is moved once, to its cluster. Pairs that earlier ones have joined already are left out, so
+   a search returns at most one link per node and not the pairs it has looked at.
+6. A leader or cluster with many nodes is first searched in blocks that all contain one of them, which joins most
+   near copies. Only nodes that are still apart then meet across blocks.
 
 Defined cases: a null text and one without words have no shingles and are linked with
 nothing; a text with fewer words than a shingle is one shingle; repeated rows each get a row; documents
@@ -24,7 +27,7 @@ are not read; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +40,7 @@ from paddock.llm.shingles import shingle_set
 from paddock.sources.workspace import cut_lineage
 
 COORDINATES = 128
+FINE_COORDINATES = 2048  # of the larger points
 LEAF = 32  # points below a node of the tree
 BLOCK = 1024  # nodes of one leader that are compared with as many others at a time
 FREQUENT = 1 << 17  # shingles put last in the order; any order gives the same result
@@ -52,9 +56,9 @@ def _node(hashes: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def _point(hashes: np.ndarray) -> bytes:
+def _point(hashes: np.ndarray, coordinates: int = COORDINATES) -> bytes:
     """Numbers of hashes per group, each up to 255; what is above that follows from the set's size."""
-    return np.minimum(np.bincount(hashes % np.uint64(COORDINATES), minlength=COORDINATES), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount(hashes % np.uint64(coordinates), minlength=coordinates), 255).astype(np.uint8).tobytes()
 
 
 def _points(column: list[bytes]) -> np.ndarray:
@@ -156,20 +160,25 @@ def _promising(part: int, whole: int):
     return run
 
 
-def _search(part: int, whole: int):
-    """Verified links, as nodes ``a, b``, that join different components."""
-
-    def similar(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return whole * both >= part * (len(x) + len(y) - both)
+def _search(part: int, whole: int, verify: bool):
+    """Links, as nodes ``a, b``, that join different components; without ``verify`` the larger points decide."""
 
     def run(rows: Columns) -> Columns:
-        root, sets, links = np.array(rows["comp"], dtype=np.int64), rows["shingles"], {"a": [], "b": []}
+        root, n, links = np.array(rows["comp"], dtype=np.int64), np.array(rows["n"], dtype=np.int64), {"a": [], "b": []}
+        fine = _points(rows["fine"])
+        over = n - fine.sum(axis=1, dtype=np.int64)
+
+        def similar(i: int, j: int) -> bool:
+            x, y = (np.frombuffer(rows["shingles"][k], np.uint64) for k in (i, j))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            return whole * both >= part * (len(x) + len(y) - both)
+
         for i, below in _near(rows, root, part, whole):
+            bound = _overlap_bound(fine[below], over[below], fine[i], over[i])
+            below = below[(part + whole) * bound >= part * (n[below] + n[i])]
             while len(below):
                 j, below = below[0], below[1:]
-                if similar(sets[i], sets[j]):
+                if not verify or similar(i, j):
                     links["a"].append(rows["node"][i])
                     links["b"].append(rows["node"][j])
                     root[root == root[j]] = root[i]
@@ -180,7 +189,7 @@ def _search(part: int, whole: int):
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``node, n, point, shingles`` of the ``wanted`` nodes, from the texts of one document each."""
+    """``node, n, point, fine, shingles`` of the ``wanted`` nodes, from the texts of one document each."""
     wanted = cut_lineage(wanted)
     ids = cut_lineage(nodes.join(wanted, "node").select("doc_id"))
     texts = docs.select("doc_id", "text")
@@ -189,9 +198,9 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: i
     def sets(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
             found = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
-            yield {"node": [_node(s) for s in found], "shingles": [s.tobytes() for s in found]}
+            yield {"node": [_node(s) for s in found], "fine": [_point(s, FINE_COORDINATES) for s in found], "shingles": [s.tobytes() for s in found]}
 
-    found = map_columns(chosen.unionByName(texts.where("doc_id is null")), sets, "node long, shingles binary")
+    found = map_columns(chosen.unionByName(texts.where("doc_id is null")), sets, "node long, fine binary, shingles binary")
     found = found.join(wanted, "node", "left_semi").dropDuplicates(["node"])
     return cut_lineage(found.join(nodes.select("node", "n", "point"), "node"))
 
@@ -221,18 +230,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
         .withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token))
         .where("several").select("leader", "node").distinct()
     )
-    led = led.join(cut_lineage(led.groupBy("leader").agg(F.count("*").alias("all"))), "leader")
-    tasks = 1 + led.count() // BLOCK
-    large = F.col("all") > BLOCK
-    # Most nodes have nothing near them; only the others' sets are moved.
-    points = _in_blocks(led, tasks).join(nodes.select("node", "n", "point"), "node")
-    near = cut_lineage(map_group(points.groupBy("task", "i", "j"), _promising(part, whole), "leader long, node long").distinct())
-    sets = _shingle_sets(docs, nodes, near.select("node").unionByName(led.where(large).select("node")).distinct(), words)
-    links = _links(_in_blocks(led.join(near, ["leader", "node"], "left_semi"), tasks), sets, part, whole)
-    roots = connected_components(links)
-    if not led.where(large).isEmpty():
-        placed = led.where(large).join(roots, "node", "left").select("leader", "node", F.coalesce("root", "node").alias("comp"))
-        roots = connected_components(links.unionByName(_links(_across_blocks(cut_lineage(placed)), sets, part, whole)))
+    # Most nodes have nothing near them; only the others' sets are made.
+    sized, tasks = _sized(led)
+    points = _in_blocks(sized, tasks).join(nodes.select("node", "n", "point"), "node")
+    near = map_group(points.groupBy("task", "i", "j"), _promising(part, whole), "leader long, node long")
+    near = cut_lineage(near.unionByName(sized.where(F.col("all") > BLOCK).select("leader", "node")).distinct())
+    sets = _shingle_sets(docs, nodes, near.select("node").distinct(), words)
+    clusters = _joined(near, sets.drop("shingles"), _search(part, whole, verify=False))
+    roots = _joined(clusters.select(F.col("root").alias("leader"), "node"), sets, _search(part, whole, verify=True))
 
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -242,10 +247,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     )
 
 
-def _links(dealt: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """Search every cell (``task, i, j``) of nodes; returns the nodes ``a, b`` of links."""
-    cells = dealt.join(sets, "node").groupBy("task", "i", "j")
-    return cut_lineage(map_group(cells, _search(part, whole), "a long, b long"))
+def _sized(led: DataFrame) -> tuple[DataFrame, int]:
+    """``led`` with the number of nodes of each leader, and the tasks that small leaders are dealt to."""
+    return led.join(cut_lineage(led.groupBy("leader").agg(F.count("*").alias("all"))), "leader"), 1 + led.count() // BLOCK
+
+
+def _joined(led: DataFrame, sets: DataFrame, search: Callable[[Columns], Columns]) -> DataFrame:
+    """``node, root`` of all nodes that ``search`` links to another one of the same leader."""
+
+    def links(dealt: DataFrame) -> DataFrame:
+        return cut_lineage(map_group(dealt.join(sets, "node").groupBy("task", "i", "j"), search, "a long, b long"))
+
+    sized, tasks = _sized(led)
+    found = links(_in_blocks(sized, tasks))
+    roots = connected_components(found)
+    large = sized.where(F.col("all") > BLOCK)
+    if large.isEmpty():
+        return roots
+    placed = large.join(roots, "node", "left").select("leader", "node", F.coalesce("root", "node").alias("comp"))
+    return connected_components(found.unionByName(links(_across_blocks(cut_lineage(placed)))))
 
 
 def _in_blocks(led: DataFrame, tasks: int) -> DataFrame:
