@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from paddock.llm.column_batches import Columns, map_columns, map_group
-from paddock.llm.components import connected_components
+from paddock.llm.components import connected_components, gathered
 from paddock.llm.shingles import shingle_set
 from paddock.sources.workspace import cut_lineage
 
@@ -190,8 +190,8 @@ def _search(part: int, whole: int, verify: bool):
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node, n, point, fine, shingles`` of the ``wanted`` nodes, from the texts of one document each."""
-    wanted = cut_lineage(wanted)
-    ids = cut_lineage(nodes.join(wanted, "node").select("doc_id"))
+    wanted, _ = gathered(wanted)
+    ids, _ = gathered(nodes.join(wanted, "node").select("doc_id"))
     texts = docs.select("doc_id", "text")
     chosen = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
@@ -225,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
 
     first = map_columns(texts.select("text"), _first_shingles(words, part, whole, frequent), "token long, node long")
     of_token = Window.partitionBy("token")
-    led = cut_lineage(
+    led, _ = gathered(
         first.withColumn("leader", F.min(F.struct(F.xxhash64("node"), "node")).over(of_token)["node"])
         .withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token))
         .where("several").select("leader", "node").distinct()
@@ -234,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     sized, tasks = _sized(led)
     points = _in_blocks(sized, tasks).join(nodes.select("node", "n", "point"), "node")
     near = map_group(points.groupBy("task", "i", "j"), _promising(part, whole), "leader long, node long")
-    near = cut_lineage(near.unionByName(sized.where(F.col("all") > BLOCK).select("leader", "node")).distinct())
+    near, _ = gathered(near.unionByName(sized.where(F.col("all") > BLOCK).select("leader", "node")).distinct())
     sets = _shingle_sets(docs, nodes, near.select("node").distinct(), words)
     clusters = _joined(near, sets.drop("shingles"), _search(part, whole, verify=False))
     roots = _joined(clusters.select(F.col("root").alias("leader"), "node"), sets, _search(part, whole, verify=True))
@@ -249,14 +249,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
 
 def _sized(led: DataFrame) -> tuple[DataFrame, int]:
     """``led`` with the number of nodes of each leader, and the tasks that small leaders are dealt to."""
-    return led.join(cut_lineage(led.groupBy("leader").agg(F.count("*").alias("all"))), "leader"), 1 + led.count() // BLOCK
+    return led.join(gathered(led.groupBy("leader").agg(F.count("*").alias("all")))[0], "leader"), 1 + led.count() // BLOCK
 
 
 def _joined(led: DataFrame, sets: DataFrame, search: Callable[[Columns], Columns]) -> DataFrame:
     """``node, root`` of all nodes that ``search`` links to another one of the same leader."""
 
     def links(dealt: DataFrame) -> DataFrame:
-        return cut_lineage(map_group(dealt.join(sets, "node").groupBy("task", "i", "j"), search, "a long, b long"))
+        return gathered(map_group(dealt.join(sets, "node").groupBy("task", "i", "j"), search, "a long, b long"))[0]
 
     sized, tasks = _sized(led)
     found = links(_in_blocks(sized, tasks))
@@ -265,7 +265,7 @@ def _joined(led: DataFrame, sets: DataFrame, search: Callable[[Columns], Columns
     if large.isEmpty():
         return roots
     placed = large.join(roots, "node", "left").select("leader", "node", F.coalesce("root", "node").alias("comp"))
-    return connected_components(found.unionByName(links(_across_blocks(cut_lineage(placed)))))
+    return connected_components(found.unionByName(links(_across_blocks(gathered(placed)[0]))))
 
 
 def _in_blocks(led: DataFrame, tasks: int) -> DataFrame:
