@@ -9,15 +9,19 @@ Catalyst prunes columns and pushes filters all the way to the raw scans.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import numeric_columns, text_columns
-from paddock.operators import features, model, quality, stats, summaries, transforms
+from paddock.operators import features, model, quality, ratings, stats, summaries, transforms
+from paddock.operators.distributions import distributions
 from paddock.operators.joins import DEFAULT_BROADCAST_BYTES, enrich
+from paddock.operators.quarantine import split_by_key
 from paddock.plans import medallion, racing
 from paddock.sources.csv import csv_read, csv_sink
-from paddock.sources.layers import read_layer_table, table_path
+from paddock.sources.layers import read_layer_table, table_path, write_layer_table
 from paddock.sources.parquet import parquet_scan, parquet_sink
 from paddock.sources.workspace import fresh_folder
 from paddock.streaming import gold_stream, ingest, running
@@ -221,6 +225,23 @@ def input_key_check(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.input_key_check(silver, racing.NATURAL_KEYS)
 
 
+def silver_key_quarantine(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store each silver table with one row per key, and beside it the rows set aside; returns the keys with such rows.
+
+    Gold built from the accepted rows can't have more rows than the results.
+    """
+    folder, reports = fresh_folder(spark, "quarantine"), []
+    for name, table in silver_tables(spark, raw_root).items():
+        keys = racing.NATURAL_KEYS[name]
+        accepted, quarantined = split_by_key(table, keys, latest="recorded_at" if name == racing.RESULTS else None)
+        write_layer_table(accepted, f"{folder}/accepted", name)
+        stored = write_layer_table(quarantined, f"{folder}/quarantined", name)
+        race = F.col(keys[0]) if len(keys) == 2 else F.lit(None).cast("bigint")
+        found = stored.select(race.alias("race_id"), F.col(keys[-1]).alias("name"), "reason")
+        reports.append(found.groupBy(F.lit(name).alias("table_name"), "race_id", "name", "reason").agg(F.count("*").alias("quarantined_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def sparse_leaky_column_cleanup(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold without its sparse, near-unique text and race-outcome columns (the label kept)."""
     return features.drop_sparse_and_leaky(gold_table(spark, raw_root))
@@ -243,6 +264,12 @@ def target_correlation(spark: SparkSession, raw_root: str) -> DataFrame:
     return medallion.target_correlation(gold_table(spark, raw_root))
 
 
+def gold_distributions(spark: SparkSession, raw_root: str) -> DataFrame:
+    """How the values of every numeric gold column spread over ten bins, and how many of each bin's rows are podiums."""
+    wide = racing.with_delta(gold_table(spark, raw_root))
+    return distributions(wide, numeric_columns(wide), racing.LABEL)
+
+
 def position_correlation(spark: SparkSession, raw_root: str) -> DataFrame:
     return medallion.target_correlation(gold_table(spark, raw_root), "position", ascending=True)
 
@@ -266,6 +293,13 @@ def driver_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     return summaries.driver_summary(gold_table(spark, raw_root))
 
 
+def driver_tiers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Drivers split into elite, midfield and backmarkers by finish, qualifying place, podium rate and points."""
+    measures = ["avg_finish", "avg_qualifying", "podium_rate", "avg_points"]
+    drivers = driver_summary(spark, raw_root).select("driver_name", *measures)
+    return ratings.tiers(drivers, measures, "avg_finish", ["elite", "midfield", "backmarker"])
+
+
 def constructor_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     return summaries.constructor_summary(gold_table(spark, raw_root))
 
