@@ -39,6 +39,7 @@ def strengths(duels: DataFrame) -> DataFrame:
         F.struct(F.lit(0.0).alias("label"), F.col("loser_at").alias("up"), F.col("winner_at").alias("down")),
     )
     rows = known.select((F.col("times") / 2).alias("weight"), F.inline(sides)).select("weight", "label", pair("up", "down").alias("features"))
+    # No double resolves this tolerance: the search ends where it can't improve any more, which Spark may log as a failed line search.
     learner = LogisticRegression(regParam=1.0 / total, fitIntercept=False, standardization=False, tol=1e-13, maxIter=1000, weightCol="weight")
     found = learner.fit(cut_lineage(rows)).coefficients.toArray()
     values = duels.sparkSession.createDataFrame([(i + 1, float(v)) for i, v in enumerate(found)], "at long, strength double")
