@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.language_id import identify_languages
 from paddock.llm.main_text import extract_main_text, main_text
-from paddock.llm.secret_scan import candidates, find_secrets, label_assignments, redact_secrets
+from paddock.llm.secret_scan import candidates, find_secrets, redact_secrets
 
 WORDS = {
     "aa": "tal miro sanu keli poda runi vesta lomi".split(),
@@ -135,7 +135,7 @@ def test_long_variable_names_name_their_values(spark):
     key = made_up_key(random.Random(1))
     forms = ["AWS_SECRET_ACCESS_KEY={}", 'AWS_SECRET_ACCESS_KEY = "{}"', 'export GITHUB_ACCESS_TOKEN="{}"', 'token = "{}"', "NUMBER_OF_THE_ORDER = {}"]
     docs = spark.createDataFrame([(i, f.format(key)) for i, f in enumerate(forms)], "doc_id long, text string")
-    found = label_assignments(candidates(docs, [])).where("label = 1").collect()
+    found = candidates(docs, []).where("named = 1").collect()
     assert sorted((r.doc_id, r.value) for r in found) == [(i, key) for i in range(4)]
 
 
@@ -164,6 +164,24 @@ def test_words_that_only_begin_like_credential_names_name_nothing(spark, leaks):
     assert {r.doc_id for r in find_secrets(docs.unionByName(more)).collect()} == set(planted)
 
 
+def test_words_around_a_value_tell_keys_from_checksums(spark, leaks):
+    docs, planted = leaks
+    rng = random.Random(4)
+    keys = [made_up_key(rng) for _ in range(6)]
+    texts = [f"tal commit {keys[0]} mir", f"checksum: {keys[1]}", f"sha256={keys[2]}", f"token: {keys[3]}", f"client_secret={keys[4]}", "auth: tal/2020/05/mir-san-kel-pod"]
+    more = spark.createDataFrame([(1001 + i, t, "") for i, t in enumerate(texts)], docs.schema)
+    found = {r.doc_id: r.value for r in find_secrets(docs.unionByName(more)).collect()}
+    assert found == planted | {1004: keys[3], 1005: keys[4]}
+
+
+def test_reviewed_findings_replace_the_drawn_ones(spark, leaks):
+    """Reviewers who call numbers secrets, and keys not, get just that."""
+    docs, planted = leaks
+    reviewed = candidates(docs, []).withColumn("label", F.col("value").rlike("^[0-9]{16}$").cast("double"))
+    found = find_secrets(docs, labelled=reviewed).collect()
+    assert {r.doc_id for r in found} == set(range(300)) and not {r.value for r in found} & set(planted.values())
+
+
 def test_redaction_changes_only_the_secrets(leaks):
     docs, planted = leaks
     before = {r.doc_id: r.text for r in docs.collect()}
