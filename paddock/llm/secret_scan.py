@@ -110,7 +110,7 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def drawn_examples(spark: SparkSession, common_words: list[str], rows: int = TRAINING_ROWS) -> DataFrame:
     """``text, label``: short texts around one drawn value each, label 1 if it is a credential."""
-    words = F.lit(common_words or ["word"])
+    words = F.split(F.lit(" ".join(common_words) or "word"), " ")
 
     def number(salt: str, below: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(below))
@@ -124,29 +124,31 @@ def drawn_examples(spark: SparkSession, common_words: list[str], rows: int = TRA
     def cut(text: Column, *lengths: int) -> Column:
         return F.substring(text, F.lit(1), F.element_at(F.lit(list(lengths)), (number("length", len(lengths)) + 1).cast("int")))
 
-    digest = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 256)
-    base64 = F.base64(F.unhex(digest))
+    parts = {n: word(n) for n in ("a", "b", "c", "d", "host", "before2", "before", "after")}
+    parts["digest"] = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 256)
+    a, b, c, d = map(F.col, "abcd")
+    digest, base64 = F.col("digest"), F.base64(F.unhex("digest"))
     year, digits = (number("year", 60) + 1970).cast("string"), F.lpad(number("digits", 10**16).cast("string"), 16, "7")
     hex_key = cut(digest, 20, 24, 32, 40, 64)
     keys = [
         hex_key, hex_key, F.upper(hex_key), cut(base64, 20, 24, 32, 44),
         F.concat(one_of("prefix", "AKIA", "ghp_", "sk_live_", "xoxb-"), cut(F.translate(base64, "+/=", ""), 16, 24, 36)),
     ]
-    two = F.concat(word("a"), word("b"))
+    two = F.concat(a, b)
     passwords = [
-        F.concat(F.initcap(word("a")), cut(digits, 2, 3, 4), one_of("sign", "", "!", "?", "#", "&")),
+        F.concat(F.initcap(a), cut(digits, 2, 3, 4), one_of("sign", "", "!", "?", "#", "&")),
         F.concat(F.translate(cut(two, 6, 8, 10), "aeio", "@310"), one_of("sign", "!", "7", "&3", "$")),
         F.concat(cut(F.translate(digest, "0123456789", "ghijklmnop"), 5, 6, 8), cut(digits, 1, 2, 3), one_of("sign", "", "!", "#", "&")),
         cut(base64, 8, 10, 12), cut(digits, 6, 8, 10),
     ]
-    slug = F.concat_ws("-", word("a"), word("b"), word("c"), year)
+    slug = F.concat_ws("-", a, b, c, year)
     plain = [
-        slug, F.concat_ws("-", word("a"), word("b"), word("c"), word("d")),
-        F.concat_ws("/", word("a"), year, F.lit("05"), slug), F.concat_ws("/", word("a"), word("b"), word("c"), word("d")),
-        F.concat(word("a"), F.initcap(word("b")), F.initcap(word("c")), F.initcap(word("d"))), F.concat_ws("_", word("a"), word("b"), word("c"), word("d")),
-        F.concat(two, word("c"), word("d")),
+        slug, F.concat_ws("-", a, b, c, d),
+        F.concat_ws("/", a, year, F.lit("05"), slug), F.concat_ws("/", a, b, c, d),
+        F.concat(a, F.initcap(b), F.initcap(c), F.initcap(d)), F.concat_ws("_", a, b, c, d),
+        F.concat(two, c, d),
     ]
-    letters = [cut(F.translate(digest, "0123456789", "ghijklmnop"), 6, 8, 10, 12), cut(F.concat(two, word("c")), 6, 8, 10, 12)]
+    letters = [cut(F.translate(digest, "0123456789", "ghijklmnop"), 6, 8, 10, 12), cut(F.concat(two, c), 6, 8, 10, 12)]
 
     name = one_of("name", "token", "api_key", "password", "client_secret", "AWS_SECRET_ACCESS_KEY", "auth", "PASSWD")
     harmless = one_of("harmless", "commit", "checksum", "sha256", "md5", "revision", "order number", "token count", "total", "uuid")
@@ -159,7 +161,7 @@ def drawn_examples(spark: SparkSession, common_words: list[str], rows: int = TRA
         return F.concat(one_of("open", "", "", "[", "(", '"'), value, one_of("close", "", "", "]", ",", "."))
 
     def linked(value: Column) -> Column:
-        return F.concat(F.lit("https://"), word("host"), one_of("domain", ".org/", ".com/", ".net/x?id="), value)
+        return F.concat(F.lit("https://"), F.col("host"), one_of("domain", ".org/", ".com/", ".net/x?id="), value)
 
     def counted(value: Column) -> Column:
         return F.concat(harmless, one_of("assign", " ", ": ", "=", " = "), value)
@@ -169,10 +171,10 @@ def drawn_examples(spark: SparkSession, common_words: list[str], rows: int = TRA
     other += [counted(hex_key), counted(hex_key), counted(digits), alone(digits), alone(digits), linked(digits)]
 
     def drawn(forms: list[Column], label: int) -> DataFrame:
-        texts = spark.range(rows, numPartitions=4)
+        texts = spark.range(rows, numPartitions=4).withColumns(parts)
         form = F.col("id") % len(forms)
         text = reduce(lambda so_far, i: so_far.when(form == i, forms[i]), range(1, len(forms)), F.when(form == 0, forms[0]))
-        return texts.select(F.concat_ws(" ", word("before2"), word("before"), text, word("after")).alias("text"), F.lit(float(label)).alias("label"))
+        return texts.select(F.concat_ws(" ", F.col("before2"), F.col("before"), text, F.col("after")).alias("text"), F.lit(float(label)).alias("label"))
 
     return drawn(secret, 1).unionByName(drawn(other, 0))
 
