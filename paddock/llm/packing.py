@@ -183,8 +183,9 @@ def pack_documents(
             filler.fill_windows()
 
         for batch in batches:
-            for i, text, source in zip(batch["doc_id"], batch["text"], batch["source"]):
-                ids = tokenizer.encode(text or "") + end
+            encoded = tokenizer.encode_all(text or "" for text in batch["text"])
+            for i, text, source, ids in zip(batch["doc_id"], batch["text"], batch["source"], encoded):
+                ids += end
                 tokens[source] += len(ids) // 4
                 size[source] += len((text or "").encode()) + 1
                 filler.add(source, [i, 0, ids, len(ids) // 4, source])

@@ -8,13 +8,13 @@ has met, so the tokenizer itself runs only on new ones.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 
 class WordCache:
-    """Ids as little-endian unsigned 32-bit numbers; holds about ``limit`` bytes plus the words of one text."""
+    """Ids as little-endian unsigned 32-bit numbers; holds about ``limit`` bytes plus the words of one call."""
 
     ENTRY = 150  # bytes that an entry takes besides its characters and ids
 
@@ -22,18 +22,27 @@ class WordCache:
         self.encode_words, self.limit, self.held = encode_words, limit, 0
         self.known: dict[str, bytes] = {}
 
+    def join_all(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its words."""
+        if self.held > self.limit:
+            self.known.clear()
+            self.held = 0
+        look_up = self.known.get
+        ids = [list(map(look_up, words)) for words in texts]
+        gaps = [(n, i) for n, found in enumerate(ids) if None in found for i, part in enumerate(found) if part is None]
+        if gaps:
+            new = list({texts[n][i] for n, i in gaps})
+            self.keep(new, self.encode_words(new))
+            for n, i in gaps:
+                ids[n][i] = self.known[texts[n][i]]
+        return list(map(b"".join, ids))
+
     def join(self, words: list[str]) -> bytes:
-        known = self.known
-        new = {w for w in words if w not in known}
-        if new:
-            if self.held > self.limit:
-                known.clear()
-                self.held, new = 0, set(words)
-            new_words = list(new)
-            found = self.encode_words(new_words)
-            known.update(zip(new_words, found))
-            self.held += sum(map(len, new_words)) + sum(map(len, found)) + self.ENTRY * len(new_words)
-        return b"".join([known[w] for w in words])
+        return self.join_all([words])[0]
+
+    def keep(self, words: list[str], ids: list[bytes]) -> None:
+        self.known.update(zip(words, ids))
+        self.held += sum(map(len, words)) + sum(map(len, ids)) + self.ENTRY * len(words)
 
 
 class WordTokenizer:
@@ -41,6 +50,7 @@ class WordTokenizer:
 
     # White space to Python but not to the tokenizer; added tokens, which may span words.
     NOT_BY_WORD = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+    TOGETHER = 1 << 16  # characters of short texts whose new words are encoded in one call
     PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may begin a contraction
 
     def __init__(self, path: str):
@@ -52,6 +62,8 @@ class WordTokenizer:
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         if suffix:
             self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.cache = WordCache(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -60,10 +72,16 @@ class WordTokenizer:
         # Some capitals leave a mark behind in lower case, which belongs to what follows.
         letters = [part if part.lower().isalpha() else "" for part in letters]
         ends = [w[len(part) :] for w, part in zip(words, letters)]
-        ids = {"": b""}
-        for parts, encode in ((letters, self._encode_letters), (ends, self._encode_any)):
-            if new := list(set(parts) - ids.keys()):
-                ids.update(zip(new, encode(new)))
+        if self.lowers:
+            letters = [part.lower() if part.isascii() else part for part in letters]
+        known = self.cache.known  # the same letters often stand before other punctuation
+        ids = {part: known[part] for part in letters if part in known} | {"": b""}
+        if new := list(set(letters) - ids.keys()):
+            found = self._encode_letters(new)
+            self.cache.keep(new, found)
+            ids.update(zip(new, found))
+        if new := list(set(ends) - ids.keys()):
+            ids.update(zip(new, self._encode_any(new)))
         return [ids[part] + ids[end] for part, end in zip(letters, ends)]
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
@@ -85,6 +103,21 @@ class WordTokenizer:
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, text: str) -> bytes:
-        if any(part in text for part in self.NOT_BY_WORD):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return self.cache.join(text.split())
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= self.TOGETHER:
+                yield from self._encode_together(waiting)
+                waiting, size = [], 0
+        yield from self._encode_together(waiting)
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        whole = [any(part in text for part in self.NOT_BY_WORD) for text in texts]
+        by_word = iter(self.cache.join_all([text.split() for text, at_once in zip(texts, whole) if not at_once]))
+        for text, at_once in zip(texts, whole):
+            yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() if at_once else next(by_word)
