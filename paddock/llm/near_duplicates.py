@@ -6,7 +6,8 @@ only if a chain of pairs at or above the similarity joins them.
 1. Documents with equal shingle sets become one node, so exact copies cost nothing more.
 2. Two sets as similar as asked share a shingle among the first few of each, in any order
    common to all documents. Frequent shingles are put last in that order, so that passages
-   shared by many documents bring few of them together. Nodes that share such a shingle are candidates.
+   shared by many documents bring few of them together. Nodes that share such a shingle are candidates,
+   unless their sizes alone rule out that similarity; in a large corpus most shared shingles are chance.
 3. The shingles of a group of near copies bring the same nodes together again and again. Each shingle is
    therefore replaced by one of its nodes, its leader, picked by a hash: the nodes under a leader are searched once.
 4. The search uses a count-vector R-tree. A set's hashes are dealt into groups, and the numbers per group are
@@ -45,6 +46,7 @@ LEAF = 32  # points below a node of the tree
 BLOCK = 1024  # nodes of one leader that are compared with as many others at a time
 FREQUENT = 1 << 17  # shingles put last in the order; any order gives the same result
 BROADCAST_IDS = 4_000_000  # at most 32 MB
+BROADCAST_PLACES = 500_000  # at most 40 MB
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -88,13 +90,13 @@ def _describe(words: int):
 
 
 def _first_shingles(words: int, part: int, whole: int, frequent: np.ndarray):
-    """``token, node`` for the shingles that a set must share one of with any similar set."""
+    """``token, node, n`` for the shingles that a set must share one of with any similar set."""
     tokens, ranks = np.sort(frequent), np.argsort(frequent)
 
     def run(batches: Iterator[Columns]) -> Iterator[Columns]:
         seen: set[int] = set()
         for batch in batches:
-            found, nodes = [], []
+            found, nodes, sizes = [], [], []
             for text in batch["text"]:
                 s = shingle_set(text, words)
                 node = _node(s)
@@ -108,12 +110,31 @@ def _first_shingles(words: int, part: int, whole: int, frequent: np.ndarray):
                 first = s[: len(s) + (-part * len(s)) // whole + 1]
                 found.append(_signed(first))
                 nodes.append(np.full(len(first), node))
+                sizes.append(np.full(len(first), len(s), dtype=np.int32))
             if found:
-                yield {"token": np.concatenate(found), "node": np.concatenate(nodes)}
+                yield {"token": np.concatenate(found), "node": np.concatenate(nodes), "n": np.concatenate(sizes)}
 
     return run
 
 
+def _led(first: DataFrame, part: int, whole: int) -> DataFrame:
+    """``leader, node`` of the nodes that share a token with others of a size at which they may be similar.
+
+    Sorted by size, a token's nodes fall apart where the next one is too large for the one before it.
+    """
+    of_token = Window.partitionBy("token")
+    shared = first.withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token)).where("several")
+    by_size = of_token.orderBy("n")
+    apart = F.coalesce(F.lag("n").over(by_size) * F.lit(whole) < F.col("n") * F.lit(part), F.lit(False)).cast("int")
+    runs = shared.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_size))
+    of_run = Window.partitionBy("token", "run")
+    return (
+        runs.withColumn("leader", F.min(F.struct(F.xxhash64("node"), "node")).over(of_run)["node"])
+        .withColumn("several", F.min("node").over(of_run) < F.max("node").over(of_run))
+        .where("several").select("leader", "node").distinct()
+    )
+
+
 def _near(rows: Columns, root: np.ndarray, part: int, whole: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each right row with the left rows of its leader that may be similar and have another root, likeliest first.
 
@@ -189,20 +210,29 @@ def _search(part: int, whole: int, verify: bool):
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``node, n, point, fine, shingles`` of the ``wanted`` nodes, from the texts of one document each."""
-    wanted, _ = gathered(wanted)
-    ids, _ = gathered(nodes.join(wanted, "node").select("doc_id"))
+    """``node, n, point, fine, shingles`` of the ``wanted`` nodes, from the texts of one document each.
+
+    The sets are written where they are made. Documents that share an id may add other nodes or one twice.
+    """
+    chosen, _ = gathered(nodes.join(wanted, "node").select("node", "doc_id"))
+    ids, unnamed = chosen.select("doc_id").where("doc_id is not null"), chosen.where("doc_id is null")
     texts = docs.select("doc_id", "text")
-    chosen = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
     def sets(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
             found = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
-            yield {"node": [_node(s) for s in found], "fine": [_point(s, FINE_COORDINATES) for s in found], "shingles": [s.tobytes() for s in found]}
+            yield {
+                "node": [_node(s) for s in found], "n": [len(s) for s in found], "point": [_point(s) for s in found],
+                "fine": [_point(s, FINE_COORDINATES) for s in found], "shingles": [s.tobytes() for s in found],
+            }
+
+    def described(some: DataFrame) -> DataFrame:
+        return map_columns(some, sets, "node long, n long, point binary, fine binary, shingles binary")
 
-    found = map_columns(chosen.unionByName(texts.where("doc_id is null")), sets, "node long, fine binary, shingles binary")
-    found = found.join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    return cut_lineage(found.join(nodes.select("node", "n", "point"), "node"))
+    found = described(texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi"))
+    if not unnamed.isEmpty():
+        found = found.unionByName(described(texts.where("doc_id is null")).join(unnamed, "node", "left_semi").dropDuplicates(["node"]))
+    return cut_lineage(found)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole: int = 100) -> DataFrame:
@@ -223,13 +253,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, part: int = 80, whole
     often = sorted(often.orderBy(F.desc("times"), "token").limit(FREQUENT).collect(), key=lambda r: (r["times"], r["token"]))
     frequent = np.array([r["token"] for r in often], dtype=np.int64).view(np.uint64)
 
-    first = map_columns(texts.select("text"), _first_shingles(words, part, whole, frequent), "token long, node long")
-    of_token = Window.partitionBy("token")
-    led, _ = gathered(
-        first.withColumn("leader", F.min(F.struct(F.xxhash64("node"), "node")).over(of_token)["node"])
-        .withColumn("several", F.min("node").over(of_token) < F.max("node").over(of_token))
-        .where("several").select("leader", "node").distinct()
-    )
+    first = map_columns(texts.select("text"), _first_shingles(words, part, whole, frequent), "token long, node long, n int")
+    led, _ = gathered(_led(first, part, whole))
     # Most nodes have nothing near them; only the others' sets are made.
     sized, tasks = _sized(led)
     points = _in_blocks(sized, tasks).join(nodes.select("node", "n", "point"), "node")
@@ -256,7 +281,8 @@ def _joined(led: DataFrame, sets: DataFrame, search: Callable[[Columns], Columns
     """``node, root`` of all nodes that ``search`` links to another one of the same leader."""
 
     def links(dealt: DataFrame) -> DataFrame:
-        return gathered(map_group(dealt.join(sets, "node").groupBy("task", "i", "j"), search, "a long, b long"))[0]
+        few = F.broadcast(dealt) if dealt.count() <= BROADCAST_PLACES else dealt  # then the sets move once, to their groups
+        return gathered(map_group(few.join(sets, "node").groupBy("task", "i", "j"), search, "a long, b long"))[0]
 
     sized, tasks = _sized(led)
     found = links(_in_blocks(sized, tasks))

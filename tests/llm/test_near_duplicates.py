@@ -59,6 +59,15 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, words, part, block)
     assert len({root for _, _, root in expected}) < len(expected)
 
 
+def test_nodes_of_too_different_sizes_are_not_brought_together(spark):
+    rows = [(1, 10, 100), (1, 11, 400), (1, 12, 420), (2, 10, 100), (2, 13, 118), (3, 14, 50), (4, 10, 100), (4, 11, 400)]
+    first = spark.createDataFrame(rows, "token long, node long, n int")
+    led = near_duplicates._led(first, 85, 100).collect()
+    assert {r["node"] for r in led} == {11, 12}
+    assert len({r["leader"] for r in led}) == 1
+    assert {r["node"] for r in near_duplicates._led(first, 84, 100).collect()} == {10, 11, 12, 13}
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
