@@ -115,9 +115,14 @@ def enrich(
     null_safe: bool = True,
     broadcast_max_bytes: int | None = None,
     match_flag: str | None = None,
+    meet_on_first: bool = False,
 ) -> DataFrame:
     """Left-join ``right`` onto ``left`` on ``left_on`` = ``right_on``.
 
+    With ``meet_on_first`` rows meet by their first key alone and the other keys are compared there. Successive
+    joins on the same first key then move and sort the left side once, whatever their other keys are. Meant for
+    first keys with few rows each.
+
     ``broadcast_max_bytes`` measures the right side and broadcasts it when it is
     at most that size. ``match_flag`` names an extra boolean output column that
     is true on rows that found a right match; it is meant for join reports.
@@ -142,10 +147,13 @@ def enrich(
         prepared = broadcast_if_small(prepared, broadcast_max_bytes)
 
     conditions = []
-    for lk, rk in zip(left_on, right_on):
+    for i, (lk, rk) in enumerate(zip(left_on, right_on)):
         lcol = left[lk]
         rcol = prepared[key_alias[rk]]
-        conditions.append(lcol.eqNullSafe(rcol) if null_safe else lcol == rcol)
+        if meet_on_first and i:  # as a value, not as a key of the join
+            conditions.append(F.coalesce(lcol == rcol, lcol.isNull() & rcol.isNull() if null_safe else F.lit(False)))
+        else:
+            conditions.append(lcol.eqNullSafe(rcol) if null_safe else lcol == rcol)
     condition = conditions[0]
     for c in conditions[1:]:
         condition = condition & c

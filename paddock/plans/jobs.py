@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import numeric_columns, text_columns
 from paddock.operators import features, model, quality, ratings, stats, summaries, transforms
 from paddock.operators.distributions import distributions
-from paddock.operators.joins import DEFAULT_BROADCAST_BYTES, enrich
 from paddock.operators.quarantine import split_by_key
 from paddock.plans import medallion, racing
 from paddock.sources.csv import csv_read, csv_sink
@@ -125,17 +124,9 @@ def _join_steps(spark: SparkSession, raw_root: str, steps: int) -> tuple[list[st
     master = silver[racing.RESULTS]
     results_cols = list(master.columns)
     frames = []
+    small = racing.small_tables(silver, steps=steps)
     for step in racing.GOLD_STEPS[:steps]:
-        if step.left_on[0] == "race_round" and "race_round" not in master.columns:
-            master = transforms.alias_key(master, "race_id", "race_round")
-        master = enrich(
-            master,
-            silver[step.table],
-            step.left_on,
-            step.right_on,
-            suffixes=step.suffixes,
-            broadcast_max_bytes=DEFAULT_BROADCAST_BYTES if step.broadcast else None,
-        )
+        master = racing.join_step(master, step, silver, silver[racing.RESULTS], small)
         frames.append(master)
     return results_cols, frames
 

@@ -14,7 +14,7 @@ standings) are joined with a shuffle in every batch.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,14 +26,6 @@ from paddock.streaming.ingest import landing_path, landing_reader, one_table
 BATCH_COLUMN = "batch_id"
 
 
-def _fixed_tables(silver: Mapping[str, DataFrame], max_bytes: int) -> dict[str, DataFrame]:
-    fixed = dict(silver)
-    for step in racing.GOLD_STEPS:
-        if step.broadcast:
-            fixed[step.table] = broadcast_if_small(silver[step.table], max_bytes)
-    return fixed
-
-
 def _for_batch(fixed: Mapping[str, DataFrame], results: DataFrame) -> dict[str, DataFrame]:
     """The fixed tables, with the fact tables cut down to the races of this micro-batch.
 
@@ -53,13 +45,13 @@ def _for_batch(fixed: Mapping[str, DataFrame], results: DataFrame) -> dict[str,
     return cut
 
 
-def gold_batch_writer(fixed: Mapping[str, DataFrame], gold_dir: str, checks_dir: str):
+def gold_batch_writer(fixed: Mapping[str, DataFrame], small: Collection[str], gold_dir: str, checks_dir: str):
     """The ``foreachBatch`` function: enrich one batch, write it and its row check idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         results = racing.clean_table(racing.RESULTS, batch)
         tables = _for_batch(fixed, results)
-        build = racing.build_gold(tables, observe=True, broadcast_max_bytes=None, results=results)
+        build = racing.build_gold(tables, observe=True, small=small, results=results)
         folder = f"{BATCH_COLUMN}={batch_id:012d}"
         build.gold.write.mode("overwrite").parquet(f"{gold_dir}/{folder}")
         counts = build.counts
@@ -84,12 +76,12 @@ def gold_from_stream(
     """Run the stream over everything available, then return gold (all 83 columns) read back."""
     gold_dir = f"{work}/gold/{racing.MASTER}"
     checks_dir = f"{work}/gold/row_checks"
-    fixed = _fixed_tables(silver, broadcast_max_bytes)
+    small = racing.small_tables(silver, broadcast_max_bytes)
     source = landing_reader(spark, racing.schema(racing.RESULTS), files_per_batch).parquet(
         landing_path(landing, file_glob or one_table(racing.RESULTS))
     )
     query = (
-        source.writeStream.foreachBatch(gold_batch_writer(fixed, gold_dir, checks_dir))
+        source.writeStream.foreachBatch(gold_batch_writer(silver, small, gold_dir, checks_dir))
         .option("checkpointLocation", f"{work}/checkpoints/gold")
         .trigger(availableNow=True)
         .start()

@@ -60,3 +60,16 @@ def test_broadcast_only_below_the_measured_bound(spark, capsys):
         assert "BroadcastHashJoin" not in capsys.readouterr().out
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_joins_on_the_same_first_key_move_the_left_side_once(spark):
+    left = spark.createDataFrame([(1, "a", "x"), (1, "b", None), (None, "a", "x"), (2, None, "y")], "race long, driver string, team string")
+    places = spark.createDataFrame([(1, "a", 5), (1, "a", 6), (None, "a", 7), (2, None, 8), (2, "c", 9)], "race long, driver string, place long")
+    totals = spark.createDataFrame([(1, None, 50), (1, "x", 60), (2, "z", 70)], "race long, team string, total long")
+    out = enrich(left, places.hint("merge"), ["race", "driver"], meet_on_first=True)
+    out = enrich(out, totals.hint("merge"), ["race", "team"], meet_on_first=True)
+    assert {tuple(r) for r in out.collect()} == {
+        (1, "a", "x", 5, 60), (1, "a", "x", 6, 60), (1, "b", None, None, 50), (None, "a", "x", 7, None), (2, None, "y", 8, None),
+    }
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 3
