@@ -38,6 +38,15 @@ def test_both_parts_together_are_the_table(spark, monkeypatch):
     assert all(part.isEmpty() for part in split_by_key(df.limit(0), ["race"]))
 
 
+def test_rows_alone_with_their_key_stay_where_they_are(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr("paddock.operators.quarantine.cut_lineage", lambda df: moved.append(df.count()) or df)
+    df = spark.range(1000).selectExpr("id", "id % 7 as at").unionByName(spark.createDataFrame([(5, 9)], "id long, at long"))
+    accepted, quarantined = split_by_key(df, ["id"], latest="at")
+    assert max(moved) <= 2
+    assert accepted.count() == 1000 and [tuple(r) for r in quarantined.collect()] == [(5, 5, "conflict")]
+
+
 def test_strengths_maximize_the_penalized_likelihood(spark):
     rng = np.random.default_rng(3)
     duels = {(int(a), int(b)): int(n) for a, b, n in rng.integers(0, 12, (60, 3)) if a != b and n}
