@@ -46,6 +46,14 @@ def test_a_failing_stage_stops_the_refresh(spark, data_root, scratch):
     assert spark.read.parquet(table_path(f"{scratch}/gold", racing.MASTER)).count() == before
 
 
+def test_reports_read_stored_gold_without_a_cached_copy(spark, data_root, scratch, monkeypatch):
+    levels = []
+    monkeypatch.setattr(medallion, "report_builders", lambda: {"first": lambda gold: levels.append(gold.storageLevel) or gold.limit(1)})
+    medallion.gold_master(spark, jobs.silver_tables(spark, os.path.join(data_root, "sf0.001")), scratch)
+    assert medallion.gold_report(spark, scratch, f"{scratch}/reports").first()["row_count"] == 1
+    assert not levels[0].useMemory and not levels[0].useDisk
+
+
 def test_gold_join_report_and_shapes(spark, data_root):
     raw = os.path.join(data_root, "odd")
     report = jobs.join_match_report(spark, raw).orderBy("step").collect()
