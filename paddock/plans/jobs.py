@@ -36,6 +36,11 @@ def gold_table(spark: SparkSession, raw_root: str) -> DataFrame:
     return racing.build_gold(silver_tables(spark, raw_root)).gold
 
 
+def _stored(gold: DataFrame) -> DataFrame:
+    """``gold``, written and read back, for jobs that go over it several times: each pass would join the tables again."""
+    return write_layer_table(gold, fresh_folder(gold.sparkSession, "gold"), racing.MASTER)
+
+
 def _raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
     return read_layer_table(spark, raw_root, name)
 
@@ -235,7 +240,7 @@ def silver_key_quarantine(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def sparse_leaky_column_cleanup(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold without its sparse, near-unique text and race-outcome columns (the label kept)."""
-    return features.drop_sparse_and_leaky(gold_table(spark, raw_root))
+    return features.drop_sparse_and_leaky(_stored(gold_table(spark, raw_root)))
 
 
 def column_cleanup_plan(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -54,6 +54,12 @@ def test_reports_read_stored_gold_without_a_cached_copy(spark, data_root, scratc
     assert not levels[0].useMemory and not levels[0].useDisk
 
 
+@pytest.mark.parametrize("job", [jobs.sparse_leaky_column_cleanup])
+def test_jobs_that_go_over_gold_again_read_it_stored(spark, data_root, job):
+    files = job(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert all(racing.MASTER in name for name in files)
+
+
 def test_gold_join_report_and_shapes(spark, data_root):
     raw = os.path.join(data_root, "odd")
     report = jobs.join_match_report(spark, raw).orderBy("step").collect()
