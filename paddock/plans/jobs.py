@@ -279,7 +279,8 @@ def feature_ranking(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def podium_classifier(spark: SparkSession, raw_root: str) -> DataFrame:
-    return model.podium_probabilities(gold_table(spark, raw_root))
+    columns = ["race_id", "driver_name", racing.LABEL, *model.PRE_RACE_FEATURES]
+    return model.podium_probabilities(_stored(gold_table(spark, raw_root).select(*columns)))
 
 
 # --- summaries --------------------------------------------------------------------------
