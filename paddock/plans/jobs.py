@@ -275,7 +275,8 @@ def mutual_information(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def feature_ranking(spark: SparkSession, raw_root: str) -> DataFrame:
-    return medallion.feature_ranking(gold_table(spark, raw_root))
+    gold = gold_table(spark, raw_root)
+    return medallion.feature_ranking(_stored(gold.select(*numeric_columns(gold))))
 
 
 def podium_classifier(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_reports_read_stored_gold_without_a_cached_copy(spark, data_root, scratc
     assert not levels[0].useMemory and not levels[0].useDisk
 
 
-@pytest.mark.parametrize("job", [jobs.sparse_leaky_column_cleanup, jobs.podium_classifier])
+@pytest.mark.parametrize("job", [jobs.sparse_leaky_column_cleanup, jobs.podium_classifier, jobs.feature_ranking])
 def test_jobs_that_go_over_gold_again_read_it_stored(spark, data_root, job):
     files = job(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert all(racing.MASTER in name for name in files)
