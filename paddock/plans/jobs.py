@@ -36,6 +36,11 @@ def gold_table(spark: SparkSession, raw_root: str) -> DataFrame:
     return racing.build_gold(silver_tables(spark, raw_root)).gold
 
 
+def _gold_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The gold master for reports that only count missing values, see :func:`racing.gaps_of`."""
+    return racing.build_gold(racing.gaps_of(silver_tables(spark, raw_root))).gold
+
+
 def _stored(gold: DataFrame) -> DataFrame:
     """``gold``, written and read back, for jobs that go over it several times: each pass would join the tables again."""
     return write_layer_table(gold, fresh_folder(gold.sparkSession, "gold"), racing.MASTER)
@@ -166,7 +171,7 @@ def join_career(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def schema_profile(spark: SparkSession, raw_root: str) -> DataFrame:
-    return quality.schema_profile(gold_table(spark, raw_root))
+    return quality.schema_profile(_gold_gaps(spark, raw_root))
 
 
 def duplicate_count(spark: SparkSession, raw_root: str) -> DataFrame:

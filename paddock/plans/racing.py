@@ -25,10 +25,11 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.functions.columns import missing, quoted
 from paddock.operators.joins import DEFAULT_BROADCAST_BYTES, enrich, measured_bytes
 from paddock.operators.transforms import (
     alias_key,
@@ -165,6 +166,25 @@ def clean_tables(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: clean_table(name, df) for name, df in bronze.items()}
 
 
+def gaps_of(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The silver tables for counts of missing values: present texts and numbers are all alike, so they take no room to move.
+
+    The keys of the joins and the finishing position stay as they are, so gold built from these tables has the
+    same rows, columns, types and gaps.
+    """
+    kept = {name: set(keys) for name, keys in NATURAL_KEYS.items()}
+    kept[RESULTS] |= {"position", *(c for step in GOLD_STEPS for c in step.left_on)}
+
+    def alike(df: DataFrame, column: str) -> Column:
+        dtype = df.schema[column].dataType
+        if not isinstance(dtype, (T.StringType, T.NumericType)):
+            return quoted(column)
+        value = F.lit("" if isinstance(dtype, T.StringType) else 0).cast(dtype)
+        return F.when(~missing(df, column), value).alias(column)
+
+    return {name: df.select(*[quoted(c) if c in kept[name] else alike(df, c) for c in df.columns]) for name, df in silver.items()}
+
+
 @dataclass
 class StepCounts:
     """Row counts observed while the gold build runs, one observation per join."""

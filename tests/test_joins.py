@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from paddock.operators.joins import broadcast_if_small, enrich, measured_bytes, plan_names
+from paddock.plans import racing
 
 
 def test_null_keys_match_and_integers_stay_bigint(spark):
@@ -73,3 +74,15 @@ def test_joins_on_the_same_first_key_move_the_left_side_once(spark):
     }
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 3
+
+
+def test_tables_for_missing_counts_move_only_keys_and_gaps(spark):
+    silver = {name: spark.createDataFrame([], racing.schema(name)) for name in racing.TABLES}
+    nan = float("nan")
+    silver[racing.QUALIFYING] = spark.createDataFrame(
+        [(7, "Ann", "1:20.1", 3, 0.5), (7, "Bob", None, None, nan), (8, "Ann", "1:21.9", 5, 1.5)],
+        "race_id long, driver_name string, q1_time string, qualifying_position long, gap_to_pole double",
+    )
+    narrow = racing.gaps_of(silver)
+    assert all(narrow[name].dtypes == silver[name].dtypes for name in silver)
+    assert sorted(map(tuple, narrow[racing.QUALIFYING].collect())) == [(7, "Ann", "", 0, 0.0), (7, "Bob", None, None, None), (8, "Ann", "", 0, 0.0)]
