@@ -179,7 +179,7 @@ def duplicate_count(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def missing_report(spark: SparkSession, raw_root: str) -> DataFrame:
-    return quality.missing_report(gold_table(spark, raw_root))
+    return quality.missing_report(_gold_gaps(spark, raw_root))
 
 
 def key_cardinality(spark: SparkSession, raw_root: str) -> DataFrame:
