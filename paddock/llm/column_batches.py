@@ -21,10 +21,14 @@ def _batches(columns: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pydict({f.name: c.get(f.name, [None] * n) for f in schema}, schema=schema)
 
 
-def map_columns(df: DataFrame, body: Callable[[Iterator[Columns]], Iterable[Columns]], schema: str) -> DataFrame:
-    """Run ``body`` over the batches of each partition; columns that it leaves out are null."""
+def map_columns(df: DataFrame, body: Callable[[Iterator[Columns]], Iterable[Columns]], schema: str, rows: int = 1 << 20) -> DataFrame:
+    """Run ``body`` over the batches of each partition, ``rows`` at most at a time; columns that it leaves out are null."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(lambda batches: _batches(body(b.to_pydict() for b in batches), arrow), schema)
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return (b.slice(at, rows).to_pydict() for b in batches for at in range(0, max(1, b.num_rows), rows))
+
+    return df.mapInArrow(lambda batches: _batches(body(parts(batches)), arrow), schema)
 
 
 def map_group(groups: GroupedData, body: Callable[[Columns], Columns], schema: str) -> DataFrame:

@@ -38,6 +38,7 @@ PACKET = 256
 GROUP_TOKENS = 1 << 21  # about, in each group of the second pass
 SHORT = 1 / 16  # of a window may be missing from sources that have run short
 MIXED_WINDOWS = 512  # windows' worth of tokens that wait in the queues before they are filled
+TEXTS = 1000  # that are held as Python strings at a time
 SECOND_PASS = 1 << 61  # first sequence id of the second pass
 
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
@@ -212,7 +213,7 @@ def pack_documents(
 
     dealt = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     dealt = dealt.repartition(tasks, F.monotonically_increasing_id())
-    packed = cut_lineage(map_columns(dealt, pack, f"{pieces}, ids binary, queue string"))
+    packed = cut_lineage(map_columns(dealt, pack, f"{pieces}, ids binary, queue string", rows=TEXTS))
     surplus = packed.where("ids is not null")
     tokens = surplus.agg(F.sum(F.octet_length("ids") / 4)).first()[0] or 0
     group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(int(tokens // GROUP_TOKENS) + 1))

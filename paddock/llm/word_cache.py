@@ -14,25 +14,32 @@ import numpy as np
 
 
 class WordCache:
-    """Ids as little-endian unsigned 32-bit numbers; holds about ``limit`` bytes plus the words of one call."""
+    """Ids as little-endian unsigned 32-bit numbers; holds about ``limit`` bytes plus the words of one call.
+
+    Most words of a large corpus are rare and most text consists of few words. When half of the room is taken, the
+    words met since then start anew in the other half, and those that aren't met again are forgotten with the next change.
+    """
 
     ENTRY = 150  # bytes that an entry takes besides its characters and ids
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 256 << 20):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 128 << 20):
         self.encode_words, self.limit, self.held = encode_words, limit, 0
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def join_all(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its words."""
-        if self.held > self.limit:
-            self.known.clear()
-            self.held = 0
+        if self.held > self.limit // 2:
+            self.older, self.known, self.held = self.known, {}, 0
         look_up = self.known.get
         ids = [list(map(look_up, words)) for words in texts]
         gaps = [(n, i) for n, found in enumerate(ids) if None in found for i, part in enumerate(found) if part is None]
         if gaps:
-            new = list({texts[n][i] for n, i in gaps})
-            self.keep(new, self.encode_words(new))
+            missing = {texts[n][i] for n, i in gaps}
+            self.recall(missing)
+            new = [w for w in missing if w not in self.known]
+            if new:
+                self.keep(new, self.encode_words(new))
             for n, i in gaps:
                 ids[n][i] = self.known[texts[n][i]]
         return list(map(b"".join, ids))
@@ -40,9 +47,17 @@ class WordCache:
     def join(self, words: list[str]) -> bytes:
         return self.join_all([words])[0]
 
+    def recall(self, words: Iterable[str]) -> None:
+        """Take those of ``words`` that are in the older half over to the newer one."""
+        again = [w for w in words if w in self.older]
+        self.keep(again, [self.older[w] for w in again])
+
     def keep(self, words: list[str], ids: list[bytes]) -> None:
+        before = len(self.known)
         self.known.update(zip(words, ids))
-        self.held += sum(map(len, words)) + sum(map(len, ids)) + self.ENTRY * len(words)
+        if words:  # some may have been there
+            size = sum(map(len, words)) + sum(map(len, ids)) + self.ENTRY * len(words)
+            self.held += size * (len(self.known) - before) // len(words)
 
 
 class WordTokenizer:
@@ -74,7 +89,8 @@ class WordTokenizer:
         ends = [w[len(part) :] for w, part in zip(words, letters)]
         if self.lowers:
             letters = [part.lower() if part.isascii() else part for part in letters]
-        known = self.cache.known  # the same letters often stand before other punctuation
+        known = self.cache.known
+        self.cache.recall({part for part in letters if part not in known})  # the same letters often stand before other punctuation
         ids = {part: known[part] for part in letters if part in known} | {"": b""}
         if new := list(set(letters) - ids.keys()):
             found = self._encode_letters(new)
