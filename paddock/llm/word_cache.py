@@ -22,7 +22,7 @@ class WordCache:
 
     ENTRY = 150  # bytes that an entry takes besides its characters and ids
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 128 << 20):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 192 << 20):
         self.encode_words, self.limit, self.held = encode_words, limit, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
